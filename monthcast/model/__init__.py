@@ -9,6 +9,7 @@ from monthcast.model.forecaster import (
     fit_classifier,
     fit_regressor,
     model_feature_names,
+    model_names,
     predict,
     training_frame,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "fit_classifier",
     "fit_regressor",
     "model_feature_names",
+    "model_names",
     "predict",
     "training_frame",
 ]

@@ -69,10 +69,15 @@ class ForecasterSpec:
         return cls(features=d["features"], windows=d["windows"], levels=d["levels"], key=d["key"], params=d.get("params", {}))
 
 
+def model_names(matrix_names: list[str]) -> list[str]:
+    """Model-facing feature names: the calendar fields are 'Year' and 'Month', the rest keep their names."""
+    rename = {"year": "Year", "month": "Month"}
+    return [rename.get(c, c) for c in matrix_names]
+
+
 def model_feature_names(numeric_features: list[str], levels: list[str]) -> list[str]:
     """Model-facing names: 'Year', 'Month', lags, rolls, then 'Category_<level>' per non-first level."""
-    rename = {"year": "Year", "month": "Month"}
-    return [rename.get(c, c) for c in numeric_features] + [f"{INDICATOR_PREFIX}{lv}" for lv in levels[1:]]
+    return model_names(numeric_features) + [f"{INDICATOR_PREFIX}{lv}" for lv in levels[1:]]
 
 
 @dataclass

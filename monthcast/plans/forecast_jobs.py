@@ -24,6 +24,8 @@ from monthcast.model.forecaster import (
     align,
     fit_classifier,
     fit_regressor,
+    model_feature_names,
+    model_names,
     predict,
     training_frame,
 )
@@ -49,11 +51,6 @@ FEATURE_TABLE_SCHEMA = T.StructType(
 )
 
 
-def _model_names(names: list[str]) -> list[str]:
-    rename = {"year": "Year", "month": "Month"}
-    return [rename.get(n, n) for n in names]
-
-
 @dataclass
 class Prepared:
     """The inputs of a training run, all derived from one checkpointed feature table."""
@@ -74,7 +71,7 @@ def prepare(spark: SparkSession, data_dir: str, params: dict | None = None) -> P
     levels = S.category_levels(table)
     matrix, kept = S.model_matrix(labelled, fspec.numeric_features, levels)
     spec = ForecasterSpec(
-        features=_model_names(kept), windows=list(fspec.windows), levels=levels, key="category", params=dict(params or GBT_PARAMS)
+        features=model_names(kept), windows=list(fspec.windows), levels=levels, key="category", params=dict(params or GBT_PARAMS)
     )
     return Prepared(table, fspec, labelled, holdout, levels, matrix, spec)
 
@@ -83,9 +80,7 @@ def model_spec(spark: SparkSession, data_dir: str) -> ForecasterSpec:
     """The feature list, windows and levels a forecaster trained on these order lines uses."""
     table, fspec = category_features(spark, data_dir)
     levels = S.category_levels(table)
-    numeric = fspec.numeric_features
-    return ForecasterSpec(features=_model_names(numeric) + [S.indicator_name(lv) for lv in levels[1:]],
-                          windows=list(fspec.windows), levels=levels)
+    return ForecasterSpec(features=model_feature_names(fspec.numeric_features, levels), windows=list(fspec.windows), levels=levels)
 
 
 @dataclass
@@ -309,7 +304,7 @@ def train_and_evaluate_by_product(spark: SparkSession, data_dir: str, out_dir: s
     S.require_rows(matrix.where(F.col("split") == "train"), "train_rows")
     S.require_rows(matrix.where(F.col("split") == "test"), "test_rows")
     model = fit_regressor(training_frame(matrix, key="product_id"), params or GBT_PARAMS)
-    spec = ForecasterSpec(features=_model_names(kept), windows=list(fspec.windows), levels=[], key="product_id",
+    spec = ForecasterSpec(features=model_names(kept), windows=list(fspec.windows), levels=[], key="product_id",
                           params=dict(params or GBT_PARAMS))
     Forecaster(spec, model).save(f"{out_dir}/model")
     test = matrix.where(F.col("split") == "test").select(
