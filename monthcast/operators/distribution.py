@@ -1,17 +1,19 @@
 """Box-plot statistics of individual amounts per group (calendar month, category...).
 
-Exact quartiles use linear interpolation between order statistics. They are not
-computed with a per-group value buffer, which would gather one huge group into
-one task. Instead:
-
-1. count each distinct (group, value) pair: a shuffle spread over all values,
-   with map-side partial counts;
-2. run cumulative counts over each group's distinct values, sorted; each group
-   holds its distinct values only, not its rows;
-3. read the order statistics and whisker ends from those counts.
-
-Step 2 is bounded by the distinct amounts per group. For groups with unbounded
-distinct values, ``approx_quartiles`` gives rank-bounded quantiles from
+Exact quartiles use linear interpolation between order statistics. No step
+gathers a whole group into one task, so a month holding a third of all rows
+costs no more than any other:
+
+1. count each distinct (group, value): a shuffle spread over all values, with
+   map-side partial counts;
+2. cut each group's distinct values into value ranges at approximate
+   quantiles, total the counts per range (a small table), and turn those totals
+   into each range's starting rank;
+3. number the values inside each range with a running count (one window
+   partition per group and range), offset by the range's starting rank;
+4. read the order statistics and whisker ends with ordinary aggregations.
+
+For a cheaper answer with bounded rank error, ``approx_quartiles`` uses
 mergeable sketches in one aggregation.
 """
 
@@ -20,60 +22,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.session import checkpointed
+
 # Whisker reach, in interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 # Quartile probabilities.
 QUARTILES = (0.25, 0.5, 0.75)
 # Sketch accuracy for approximate quartiles: rank error at most 1/accuracy of n.
 APPROX_ACCURACY = 10_000
+# Value ranges per group for exact ranking; each holds about 1/RANGES of a group's distinct values.
+RANGES = 64
 
 
-def _order_statistic(rank: F.Column, value: str) -> F.Column:
-    """The value whose cumulative count range [start, end) contains ``rank`` (0-based)."""
-    return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col(value)))
+def _ranked_values(values: DataFrame, keys: list[str], value: str, ranges: int) -> DataFrame:
+    """Distinct (keys, value) with _cnt, and _start/_end: the 0-based rank interval of its copies; plus n."""
+    counts = checkpointed(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 1000).alias("_b"))
+    v = F.col(value)
+    bucketed = counts.join(bounds, keys).select(
+        *keys, value, "_cnt", F.size(F.filter(F.col("_b"), lambda b: b <= v)).alias("_r")
+    )
+    totals = bucketed.groupBy(*keys, "_r").agg(F.sum("_cnt").alias("_rt"))
+    before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        "_r",
+        F.coalesce(F.sum("_rt").over(before), F.lit(0)).alias("_off"),
+        F.sum("_rt").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    running = Window.partitionBy(*keys, "_r").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        bucketed.join(offsets, [*keys, "_r"])
+        .withColumn("_end", F.col("_off") + F.sum("_cnt").over(running))
+        .withColumn("_start", F.col("_end") - F.col("_cnt"))
+    )
 
 
-def box_stats(values: DataFrame, keys: list[str], value: str = "sales", reach: float = WHISKER_REACH) -> DataFrame:
+def box_stats(values: DataFrame, keys: list[str], value: str = "sales", reach: float = WHISKER_REACH, ranges: int = RANGES) -> DataFrame:
     """keys..., n, q1, median, q3, whisker_low, whisker_high, n_outliers per group.
 
     whisker_low is the smallest value at least q1 - reach x iqr, but not above q1;
     whisker_high is the largest value at most q3 + reach x iqr, but not below q3;
     n_outliers counts the values beyond the whiskers.
     """
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys,
-        value,
-        "_cnt",
-        F.sum("_cnt").over(running).alias("_end"),
-        F.sum("_cnt").over(group).alias("n"),
-    ).withColumn("_start", F.col("_end") - F.col("_cnt"))
-
-    qcols = []
-    for name, p in zip(("q1", "median", "q3"), QUARTILES):
+    ranked = _ranked_values(values, keys, value, ranges)
+    v, start, end = F.col(value), F.col("_start"), F.col("_end")
+
+    def at_rank(r):
+        return F.max(F.when((start <= r) & (r < end), v))
+
+    aggs = [F.max("n").alias("n")]
+    for i, p in enumerate(QUARTILES):
         h = (F.col("n") - 1) * F.lit(p)
-        lo, hi = F.floor(h), F.ceil(h)
-        v_lo = _order_statistic(lo, value).over(group)
-        v_hi = _order_statistic(hi, value).over(group)
-        qcols.append((v_lo + (h - lo) * (v_hi - v_lo)).alias(name))
-    with_q = ranked.select(*keys, value, "_cnt", "n", *qcols)
+        aggs += [at_rank(F.floor(h)).alias(f"_lo{i}"), at_rank(F.ceil(h)).alias(f"_hi{i}")]
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    quart = []
+    for i, (name, p) in enumerate(zip(("q1", "median", "q3"), QUARTILES)):
+        h = (F.col("n") - 1) * F.lit(p)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        quart.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+    stats = picked.select(*keys, "n", *quart)
 
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(reach) * iqr
     high_fence = F.col("q3") + F.lit(reach) * iqr
-    v = F.col(value)
-    stats = with_q.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        F.max("q1").alias("q1"),
-        F.max("median").alias("median"),
-        F.max("q3").alias("q3"),
+    ends = ranked.select(*keys, value, "_cnt").join(stats, keys).groupBy(*keys).agg(
         F.min(F.when(v >= low_fence, v)).alias("_wl"),
         F.max(F.when(v <= high_fence, v)).alias("_wh"),
         F.sum(F.when((v < low_fence) | (v > high_fence), F.col("_cnt")).otherwise(0)).alias("n_outliers"),
     )
-    return stats.select(
+    return stats.join(ends, keys).select(
         *keys,
         F.col("n").cast("bigint").alias("n"),
         "q1",

@@ -236,3 +236,65 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_DELIVERY_REPORT_SQL = """SELECT RowID, CAST(sum(c) AS BIGINT) AS copies, count(*) AS versions
 FROM (SELECT *, count(*) AS c FROM order_lines GROUP BY ALL) v
 GROUP BY RowID HAVING sum(c) > 1"""
+
+
+def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category labels that become one label when case and surrounding spaces are ignored.
+
+    Categories are kept exactly as written, so 'Technology', 'technology' and
+    'Office Supplies ' form series of their own. This report lists, per raw table,
+    every exact label of such a group with its row count, so that the split can be
+    seen before training.
+    """
+    parts = []
+    for name, df, col in ((ORDER_LINES, order_lines(spark, data_dir), "Category"), (STORE_LEDGER, store_ledger(spark, data_dir), "Cat")):
+        labels = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+        labels = labels.withColumn("normalized", F.lower(F.trim(F.col("label"))))
+        variants = labels.groupBy("normalized").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        parts.append(
+            labels.join(variants, "normalized", "left_semi").select(F.lit(name).alias("table_name"), "normalized", "label", "rows")
+        )
+    return parts[0].unionByName(parts[1])
+
+
+CATEGORY_LABEL_VARIANTS_SQL = """WITH l AS (
+  SELECT 'order_lines' AS table_name, Category AS label, count(*) AS rows FROM order_lines WHERE Category IS NOT NULL GROUP BY Category
+  UNION ALL
+  SELECT 'store_ledger', Cat, count(*) FROM store_ledger WHERE Cat IS NOT NULL GROUP BY Cat),
+n AS (SELECT *, lower(trim(label)) AS normalized FROM l)
+SELECT table_name, normalized, label, rows FROM n
+WHERE (table_name, normalized) IN (SELECT table_name, normalized FROM n GROUP BY ALL HAVING count(*) > 1)"""
+
+
+def ledger_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly units per category from both sources side by side, with their difference.
+
+    Each source is cleaned by its own rules (ledger: Units by alias, PostedOn by
+    content; order lines: Quantity named explicitly). A month present in one
+    source only shows NULL for the other.
+    """
+    ledger = monthly_panel(ledger_records(spark, data_dir), "category", "units").withColumnRenamed("units", "ledger_units")
+    ol = order_lines(spark, data_dir)
+    orders = monthly_panel(
+        sales_records(ol, resolve_roles(ol, sales="Quantity"), layout="year_month", amount_name="order_units"),
+        "category",
+        "order_units",
+    )
+    both = ledger.join(orders, ["category", "period"], "full_outer")
+    return both.select(
+        "category",
+        "period",
+        "ledger_units",
+        F.col("order_units").cast("double").alias("order_units"),
+        (F.col("ledger_units") - F.col("order_units")).alias("difference"),
+    )
+
+
+LEDGER_ORDER_RECONCILIATION_SQL = Q.with_ctes(
+    _LEDGER_RECORDS_CTE,
+    _LEDGER_PANEL_CTE,
+    f"""opanel AS (SELECT coalesce(Category, 'nan') AS category, {Q.year_month('YearMonth')} AS period, sum(Quantity) AS order_units
+  FROM order_lines WHERE Quantity IS NOT NULL AND {Q.year_month('YearMonth')} IS NOT NULL GROUP BY ALL)""",
+) + """SELECT coalesce(l.category, o.category) AS category, coalesce(l.period, o.period) AS period, l.units AS ledger_units,
+  CAST(o.order_units AS DOUBLE) AS order_units, l.units - o.order_units AS difference
+FROM lpanel l FULL OUTER JOIN opanel o ON l.category = o.category AND l.period = o.period"""

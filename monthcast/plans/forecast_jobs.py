@@ -314,3 +314,13 @@ def train_and_evaluate_by_product(spark: SparkSession, data_dir: str, out_dir: s
     path = write_csv(preds, f"{out_dir}/predictions")
     written = read_csv(spark, path, predictions_schema("product_id"))
     return evaluate.rmse_by(written, "product_id", "y_true", "y_pred")
+
+
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecaster's prediction for every holdout row: category, its own period, y_true, y_pred.
+
+    This is the table the RMSE report is recomputed from; each row keeps the
+    period it predicts.
+    """
+    run = trained(spark, data_dir)
+    return read_csv(spark, run.predictions_path, predictions_schema("category"))

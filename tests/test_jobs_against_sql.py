@@ -55,6 +55,8 @@ CASES = [
     (C.date_column_detection, C.DATE_COLUMN_DETECTION_SQL),
     (C.duplicate_delivery_report, C.DUPLICATE_DELIVERY_REPORT_SQL),
     (I.monthly_panel_upsert, I.MONTHLY_PANEL_UPSERT_SQL),
+    (C.category_label_variants, C.CATEGORY_LABEL_VARIANTS_SQL),
+    (C.ledger_order_reconciliation, C.LEDGER_ORDER_RECONCILIATION_SQL),
 ]
 
 
