@@ -23,14 +23,13 @@ YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
 # two to four digits, '-' or '/', then one or two digits, anywhere in the text.
 DATE_LIKE_PATTERN = r"[0-9]{2,4}[-/][0-9]{1,2}"
 
-# Accepted free-form date layouts.
-ISO_DASH_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-ISO_SLASH_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-ISO_DASH_DATE_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-ISO_SLASH_DATE_ONLY_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+# Accepted free-form date layouts. The separators of a date must agree (\1).
+ISO_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+ISO_DATE_ONLY_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
 COMPACT_PATTERN = r"^[0-9]{8}$"
-SLASH_YEAR_LAST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-DOT_YEAR_LAST_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+YEAR_LAST_PATTERN = r"^[0-9]{1,2}([/.])[0-9]{1,2}\1[0-9]{4}$"
+# Layout codes in the parts struct.
+ISO, COMPACT, YEAR_LAST = 1, 2, 3
 
 # Month abbreviations, January first, as shown in the seasonal views.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -92,10 +91,42 @@ def strict_year_month_period(c: Column | str, label: str = "YearMonth") -> Colum
     )
 
 
+def date_parts(c: Column | str, allow_time: bool = True) -> Column:
+    """Layout code and the first three numbers of free-form date text, as a struct.
+
+    ``kind`` is 1 for ``yyyy-M-d`` / ``yyyy/M/d`` (with an optional time when
+    ``allow_time``), 2 for ``yyyyMMdd``, 3 for ``a/b/yyyy`` / ``a.b.yyyy``, NULL
+    otherwise. Built from at most three pattern tests and one split, so that
+    ``date_from_parts`` can read the fields without running a pattern again.
+    """
+    c = _col(c)
+    iso = ISO_PATTERN if allow_time else ISO_DATE_ONLY_PATTERN
+    kind = F.when(c.rlike(iso), F.lit(ISO)).when(c.rlike(COMPACT_PATTERN), F.lit(COMPACT)).when(c.rlike(YEAR_LAST_PATTERN), F.lit(YEAR_LAST))
+    parts = F.split(c, "[-/. :]")
+    return F.struct(kind.alias("kind"), *[F.get(parts, i).try_cast("int").alias(f"p{i}") for i in range(3)])
+
+
+def date_from_parts(parts: Column | str, day_first: bool = False) -> Column:
+    """The date described by a ``date_parts`` struct; NULL when no accepted reading is a real date.
+
+    ``a/b/yyyy`` and ``a.b.yyyy`` read month ``a``, day ``b`` (day ``a``, month ``b``
+    when ``day_first``), or the other way round when only that reading is valid.
+    """
+    parts = _col(parts)
+    k, p0, p1, p2 = parts["kind"], parts["p0"], parts["p1"], parts["p2"]
+    a, b = (p1, p0) if day_first else (p0, p1)
+    y = F.when(k == ISO, p0).when(k == COMPACT, F.floor(p0 / 10000).cast("int")).when(k == YEAR_LAST, p2)
+    m = F.when(k == ISO, p1).when(k == COMPACT, (F.floor(p0 / 100) % 100).cast("int")).when(k == YEAR_LAST, a)
+    d = F.when(k == ISO, p2).when(k == COMPACT, (p0 % 100).cast("int")).when(k == YEAR_LAST, b)
+    first_valid, first_date = _checked_date(y, m, d)
+    second_valid, second_date = _checked_date(y, d, m)
+    return F.when(first_valid, first_date).when((k == YEAR_LAST) & second_valid, second_date)
+
+
 def lenient_date(c: Column | str, day_first: bool = False, allow_time: bool = True) -> Column:
     """Read free-form date text as a date; NULL when no accepted reading is a real date.
 
-    Accepted layouts, tried in this order:
+    Accepted layouts:
 
     * ``yyyy-M-d`` or ``yyyy/M/d``, optionally followed (when ``allow_time``) by a
       space and ``H:mm`` or ``H:mm:ss``; the time is ignored;
@@ -105,40 +136,17 @@ def lenient_date(c: Column | str, day_first: bool = False, allow_time: bool = Tr
       other reading when only that one is a valid date.
 
     Impossible dates (``2016-13-45``, ``0000-00-00``, ``31/31/2017``), words and
-    empty text give NULL.
+    empty text give NULL. For large tables prefer ``with_lenient_date``, which reads
+    each value's parts once.
     """
-    c = _col(c)
-    if allow_time:
-        iso = c.rlike(ISO_DASH_PATTERN) | c.rlike(ISO_SLASH_PATTERN)
-    else:
-        iso = c.rlike(ISO_DASH_DATE_ONLY_PATTERN) | c.rlike(ISO_SLASH_DATE_ONLY_PATTERN)
-    iso_valid, iso_date = _checked_date(
-        _int_group(c, r"^([0-9]{4})[-/]", 1),
-        _int_group(c, r"^[0-9]{4}[-/]([0-9]{1,2})[-/]", 1),
-        _int_group(c, r"^[0-9]{4}[-/][0-9]{1,2}[-/]([0-9]{1,2})", 1),
-    )
+    return date_from_parts(date_parts(c, allow_time), day_first)
 
-    compact = c.rlike(COMPACT_PATTERN)
-    compact_valid, compact_date = _checked_date(
-        F.substring(c, 1, 4).try_cast("int"),
-        F.substring(c, 5, 2).try_cast("int"),
-        F.substring(c, 7, 2).try_cast("int"),
-    )
 
-    year_last = c.rlike(SLASH_YEAR_LAST_PATTERN) | c.rlike(DOT_YEAR_LAST_PATTERN)
-    a = _int_group(c, r"^([0-9]{1,2})[/.]", 1)
-    b = _int_group(c, r"^[0-9]{1,2}[/.]([0-9]{1,2})[/.]", 1)
-    y = _int_group(c, r"([0-9]{4})$", 1)
-    first_m, first_d = (b, a) if day_first else (a, b)
-    first_valid, first_date = _checked_date(y, first_m, first_d)
-    second_valid, second_date = _checked_date(y, first_d, first_m)
-
-    return (
-        F.when(iso & iso_valid, iso_date)
-        .when(compact & compact_valid, compact_date)
-        .when(year_last & first_valid, first_date)
-        .when(year_last & second_valid, second_date)
-    )
+def with_lenient_date(df, column: str, name: str, day_first: bool = False, allow_time: bool = True):
+    """``df`` plus ``name``, the lenient date of ``column``, reading each value's parts once."""
+    tmp = f"__{name}_parts"
+    staged = df.withColumn(tmp, date_parts(F.col(column), allow_time))
+    return staged.withColumn(name, date_from_parts(F.col(tmp), day_first)).drop(tmp)
 
 
 def month_period(date_col: Column | str) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthcast.functions.parsing import (
+    date_from_parts,
+    date_parts,
     lenient_date,
     month_period,
     parse_number,
@@ -46,13 +48,23 @@ def amount_value(df: DataFrame, column: str) -> Column:
     return parse_number(c.cast("string"))
 
 
-def period_value(df: DataFrame, column: str, layout: str = "auto", day_first: bool = False, allow_time: bool = True) -> Column:
+def period_value(
+    df: DataFrame,
+    column: str,
+    layout: str = "auto",
+    day_first: bool = False,
+    allow_time: bool = True,
+    parts: str | None = None,
+) -> Column:
     """First day of the month of the date column, read according to ``layout``.
 
     * ``year_month``: 'yyyy-MM' or 'yyyy-M' text; anything else is NULL.
     * ``strict_year_month``: the same, but a malformed non-null value fails the job.
     * ``lenient``: free-form dates (see ``lenient_date``).
     * ``auto``: year-month text first, then free-form dates; typed dates as they are.
+
+    ``parts`` names a column already holding ``date_parts`` of the date column,
+    so the free-form reading does not run its patterns again.
     """
     if layout not in DATE_LAYOUTS:
         raise ValueError(f"unknown date layout {layout!r}; expected one of {DATE_LAYOUTS}")
@@ -64,9 +76,25 @@ def period_value(df: DataFrame, column: str, layout: str = "auto", day_first: bo
         return year_month_period(c)
     if layout == "strict_year_month":
         return strict_year_month_period(c, column)
+    free = date_from_parts(F.col(parts), day_first) if parts else lenient_date(c, day_first=day_first, allow_time=allow_time)
     if layout == "lenient":
-        return month_period(lenient_date(c, day_first=day_first, allow_time=allow_time))
-    return F.coalesce(year_month_period(c), month_period(lenient_date(c, day_first=day_first, allow_time=allow_time)))
+        return month_period(free)
+    return F.coalesce(year_month_period(c), month_period(free))
+
+
+def keep_complete(df: DataFrame, required: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``required`` columns are all non-null, columns unchanged.
+
+    Written as a generator over a zero- or one-element array rather than a
+    filter: the optimizer pushes a filter below the projection that parses the
+    values and substitutes the parsing expressions into it, which would parse
+    every value twice. The generator keeps one evaluation per row.
+    """
+    ok = F.lit(True)
+    for c in required:
+        ok = ok & F.col(c).isNotNull()
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(ok, F.array(row))))
 
 
 def sales_records(
@@ -81,11 +109,19 @@ def sales_records(
     amount_name: str = "sales",
     category_name: str = "category",
 ) -> DataFrame:
-    """(keep..., category, period, amount) for every row with a readable amount and date."""
+    """(keep..., category, period, amount) for every row with a readable amount and date.
+
+    Free-form dates are read in two projections: the first splits each value
+    once into its parts, the second builds the date from them.
+    """
+    parts = None
+    if layout in ("lenient", "auto") and isinstance(df.schema[roles.date].dataType, T.StringType):
+        parts = "__date_parts"
+        df = df.withColumn(parts, date_parts(F.col(roles.date), allow_time))
     out = df.select(
         *[F.col(k) for k in keep],
         category_value(df, roles.category, missing_category).alias(category_name),
-        period_value(df, roles.date, layout, day_first, allow_time).alias("period"),
+        period_value(df, roles.date, layout, day_first, allow_time, parts).alias("period"),
         amount_value(df, roles.sales).alias(amount_name),
     )
-    return out.where(F.col(amount_name).isNotNull() & F.col("period").isNotNull())
+    return keep_complete(out, [amount_name, "period"])

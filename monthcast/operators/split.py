@@ -116,6 +116,11 @@ def levels_table(spark, levels: list[str], prefix: str = "Category_") -> DataFra
     )
 
 
+def with_indicator_columns(table: DataFrame, levels: list[str], key: str = "category") -> DataFrame:
+    """``table`` plus one boolean column 'Category_<level>' per level except the first."""
+    return table.select("*", *[(F.col(key) == F.lit(lv)).alias(indicator_name(lv)) for lv in levels[1:]])
+
+
 def indicator_values(category: Column, levels: list[str]) -> list[Column]:
     """One 0/1 double per level except the first: 1.0 iff the category equals it exactly."""
     return [F.when(category == F.lit(lv), 1.0).otherwise(0.0) for lv in levels[1:]]

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.parsing import is_number_text, lenient_date, strict_year_month_period, year_month_period
+from monthcast.functions.parsing import is_number_text, strict_year_month_period, with_lenient_date, year_month_period
 from monthcast.operators import quality
 from monthcast.operators.features import feature_table
 from monthcast.operators.panel import monthly_panel
-from monthcast.operators.records import sales_records
+from monthcast.operators.records import amount_value, category_value, keep_complete, sales_records
 from monthcast.plans import sql_parts as Q
 from monthcast.plans.common import ledger_records
 from monthcast.session import checkpointed, new_run_dir
@@ -71,14 +71,16 @@ def clean_store_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "clean_store_ledger")
     df = store_ledger(spark, data_dir)
     roles = resolve_roles(df)
-    from monthcast.operators.records import amount_value, category_value
-
-    records = df.select(
-        "EntryID",
-        category_value(df, roles.category).alias("category"),
-        lenient_date(F.col(roles.date), day_first=day_first, allow_time=False).alias("posted"),
-        amount_value(df, roles.sales).alias("units"),
-    ).where(F.col("posted").isNotNull() & F.col("units").isNotNull())
+    dated = with_lenient_date(df, roles.date, "__posted", day_first=day_first, allow_time=False)
+    records = keep_complete(
+        dated.select(
+            "EntryID",
+            category_value(df, roles.category).alias("category"),
+            F.col("__posted").alias("posted"),
+            amount_value(df, roles.sales).alias("units"),
+        ),
+        ["posted", "units"],
+    )
     return _write_and_read(records, f"{out_dir}/ledger")
 
 
@@ -128,11 +130,9 @@ FROM order_lines"""
 
 def lenient_date_parse(spark: SparkSession, data_dir: str, day_first: bool = False) -> DataFrame:
     """Order lines whose free-form OrderDate reads as a date: RowID, text, date and month."""
-    df = order_lines(spark, data_dir)
-    d = lenient_date(F.col("OrderDate"), day_first=day_first)
-    return df.select(
-        "RowID", F.col("OrderDate").alias("order_date_text"), d.alias("order_date")
-    ).where(F.col("order_date").isNotNull()).withColumn("period", F.trunc("order_date", "month"))
+    df = with_lenient_date(order_lines(spark, data_dir), "OrderDate", "order_date", day_first=day_first)
+    parsed = keep_complete(df.select("RowID", F.col("OrderDate").alias("order_date_text"), "order_date"), ["order_date"])
+    return parsed.withColumn("period", F.trunc("order_date", "month"))
 
 
 LENIENT_DATE_PARSE_SQL = f"""SELECT RowID, order_date_text, order_date, CAST(date_trunc('month', order_date) AS DATE) AS period FROM (
@@ -166,9 +166,8 @@ def cleaning_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ol = order_lines(spark, data_dir)
     sl = store_ledger(spark, data_dir)
     a = quality.cleaning_losses(ol, ORDER_LINES, is_number_text(F.col("Sales")), year_month_period(F.col("YearMonth")).isNotNull())
-    b = quality.cleaning_losses(
-        sl, STORE_LEDGER, is_number_text(F.col("Units")), lenient_date(F.col("PostedOn"), allow_time=False).isNotNull()
-    )
+    sl = with_lenient_date(sl, "PostedOn", "__posted", allow_time=False)
+    b = quality.cleaning_losses(sl, STORE_LEDGER, is_number_text(F.col("Units")), F.col("__posted").isNotNull())
     return a.unionByName(b)
 
 

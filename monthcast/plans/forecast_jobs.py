@@ -97,11 +97,6 @@ class TrainingRun:
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
-def with_indicators(table: DataFrame, levels: list[str], key: str = "category") -> DataFrame:
-    """The feature table plus one boolean column per level except the first."""
-    return table.select("*", *[(F.col(key) == F.lit(lv)).alias(S.indicator_name(lv)) for lv in levels[1:]])
-
-
 def train(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> TrainingRun:
     """Run the whole training job and write its outputs under ``out_dir``.
 
@@ -117,7 +112,7 @@ def train(spark: SparkSession, data_dir: str, out_dir: str | None = None, params
     S.require_rows(matrix.where(F.col("split") == "train"), "train_rows")
     S.require_rows(matrix.where(F.col("split") == "test"), "test_rows")
 
-    features_path = write_csv(with_indicators(prep.table, prep.levels).orderBy("category", "period"), f"{out_dir}/features")
+    features_path = write_csv(S.with_indicator_columns(prep.table, prep.levels).orderBy("category", "period"), f"{out_dir}/features")
     holdout_path = write_csv(
         prep.table.where(F.col("period") >= F.lit(prep.holdout[-1])).orderBy("category", "period"), f"{out_dir}/holdout"
     )

@@ -15,7 +15,8 @@ from monthcast.operators.features import feature_table, with_lags, with_trailing
 from monthcast.operators.records import sales_records
 from monthcast.plans import sql_parts as Q
 from monthcast.plans.common import category_features, category_panel, order_line_records
-from monthcast.session import checkpointed
+from monthcast.session import checkpointed, new_run_dir
+from monthcast.sources.csvio import write_csv
 from monthcast.sources.roles import resolve_roles
 from monthcast.sources.tables import order_lines
 
@@ -164,9 +165,16 @@ MONTHLY_QUANTITY_BY_CATEGORY_SQL = f"""SELECT coalesce(Category, 'nan') AS categ
 FROM order_lines WHERE Quantity IS NOT NULL AND {Q.year_month('YearMonth')} IS NOT NULL GROUP BY ALL"""
 
 
-def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category-month feature table: calendar fields, three lags, trailing means."""
+def feature_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The category-month feature table: calendar fields, three lags, trailing means.
+
+    The table is also written as CSV with a header under ``out_dir`` (a new folder
+    under the work folder by default), with one boolean indicator column per
+    category level except the first, as the training job consumes it.
+    """
+    out_dir = out_dir or new_run_dir(spark, "feature_table")
     table, _ = category_features(spark, data_dir)
+    write_csv(S.with_indicator_columns(table, S.category_levels(table)).orderBy("category", "period"), f"{out_dir}/features")
     return table
 
 
