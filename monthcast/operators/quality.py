@@ -53,14 +53,29 @@ def cleaning_losses(df: DataFrame, table_name: str, sales_ok: Column, date_ok: C
     )
 
 
+def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
+    """A 128-bit fingerprint of all columns but ``exclude``, as struct<h1 bigint, h2 bigint, nulls string>.
+
+    Spark's hashes skip NULL inputs, so a mask of which columns are NULL is
+    added: rows differing only in where their NULLs are never share a print.
+    """
+    cols = [F.col(c) for c in df.columns if c not in exclude]
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.struct(
+        F.xxhash64(*cols).alias("h1"),
+        F.xxhash64(F.lit("second-seed"), *cols).alias("h2"),
+        nulls.alias("nulls"),
+    )
+
+
 def duplicate_deliveries(df: DataFrame, key: str = "RowID") -> DataFrame:
     """Keys delivered more than once: key, copies (rows), versions (distinct rows).
 
-    Identical rows collapse in a first aggregation over all columns (NULLs are
-    equal there), with map-side combining, so a key's many exact copies never
-    travel as many rows.
+    Rows are compared through a 128-bit fingerprint of all their columns (NULLs
+    equal to NULLs), so the shuffle carries a key, two hashes and a null mask per
+    distinct row instead of whole rows; identical copies collapse map-side first.
     """
-    per_version = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_version = df.groupBy(F.col(key), row_fingerprint(df, (key,)).alias("_print")).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_version.groupBy(key)
         .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))

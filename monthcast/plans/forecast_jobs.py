@@ -34,6 +34,7 @@ from monthcast.operators import panel as P
 from monthcast.operators import split as S
 from monthcast.operators.features import FeatureSpec, feature_table
 from monthcast.operators.ordering import with_row_index
+from monthcast.plans import sql_parts
 from monthcast.plans.common import category_features, order_line_records
 from monthcast.session import checkpointed, new_run_dir
 from monthcast.sources.csvio import read_csv, write_csv
@@ -319,3 +320,40 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = trained(spark, data_dir)
     return read_csv(spark, run.predictions_path, predictions_schema("category"))
+
+
+_FEATURE_CTES = sql_parts.with_ctes(
+    sql_parts.order_line_records_cte(), sql_parts.PANEL_CTE, sql_parts.features_cte(), sql_parts.SPLIT_CTE,
+    "levels AS (SELECT list(category ORDER BY category) AS lv FROM (SELECT DISTINCT category FROM feat))",
+)
+
+ALIGN_REQUESTS_TO_MODEL_SQL = _FEATURE_CTES + """SELECT RequestID, Year, Month, lag_1, lag_2, 0.0 AS lag_3,
+  CASE WHEN use2 THEN 0.0 END AS roll_2, CASE WHEN use3 THEN r.roll_3 END AS roll_3, CASE WHEN use6 THEN r.roll_6 END AS roll_6,
+  CASE WHEN list_contains(lv[2:], Category) THEN Category END AS indicator_level,
+  list_concat(['lag_3'], CASE WHEN use2 THEN ['roll_2'] ELSE CAST([] AS VARCHAR[]) END) AS missing_features
+FROM scoring_requests r, win, levels"""
+
+SCORING_SCHEMA_REPORT_SQL = _FEATURE_CTES + """, feats AS (
+  SELECT list_concat(['Year', 'Month', 'lag_1', 'lag_2', 'lag_3'],
+                     CASE WHEN use2 THEN ['roll_2'] ELSE CAST([] AS VARCHAR[]) END,
+                     CASE WHEN use3 THEN ['roll_3'] ELSE CAST([] AS VARCHAR[]) END,
+                     CASE WHEN use6 THEN ['roll_6'] ELSE CAST([] AS VARCHAR[]) END,
+                     list_transform(lv[2:], lambda x: 'Category_' || x)) AS f FROM win, levels),
+nulls AS (
+  SELECT count(*) FILTER (WHERE Year IS NULL) AS year_n, count(*) FILTER (WHERE Month IS NULL) AS month_n,
+         count(*) FILTER (WHERE lag_1 IS NULL) AS lag_1_n, count(*) FILTER (WHERE lag_2 IS NULL) AS lag_2_n,
+         count(*) FILTER (WHERE roll_3 IS NULL) AS roll_3_n, count(*) FILTER (WHERE roll_6 IS NULL) AS roll_6_n,
+         count(*) FILTER (WHERE Category IS NULL) AS cat_n FROM scoring_requests),
+listed AS (SELECT unnest(f) AS feature, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position FROM feats)
+SELECT feature, position, feature NOT IN ('lag_3', 'roll_2') AS present,
+  CAST(CASE feature WHEN 'Year' THEN year_n WHEN 'Month' THEN month_n WHEN 'lag_1' THEN lag_1_n WHEN 'lag_2' THEN lag_2_n
+       WHEN 'roll_3' THEN roll_3_n WHEN 'roll_6' THEN roll_6_n WHEN 'lag_3' THEN 0 WHEN 'roll_2' THEN 0 ELSE cat_n END AS BIGINT) AS null_rows,
+  feature IN ('lag_3', 'roll_2') AS zero_filled
+FROM listed, nulls"""
+
+EMPTY_INPUT_GUARD_SQL = _FEATURE_CTES + """, c AS (
+  SELECT 'feature_months' AS "check", (SELECT count(*) FROM months) AS rows
+  UNION ALL SELECT 'train_rows', (SELECT count(*) FROM labelled WHERE split = 'train')
+  UNION ALL SELECT 'test_rows', (SELECT count(*) FROM labelled WHERE split = 'test')
+  UNION ALL SELECT 'scoring_rows', (SELECT count(*) FROM scoring_requests))
+SELECT "check", rows, rows >= 1 AS passed FROM c"""

@@ -288,3 +288,15 @@ LATE_ARRIVALS_BY_MONTH_SQL = Q.with_ctes(Q.order_line_records_cte()) + """SELECT
   max(LoadedAt) AS last_loaded_at
 FROM records GROUP BY period"""
 
+
+
+_LEVELS_CTE = "levels AS (SELECT list(category ORDER BY category) AS lv FROM (SELECT DISTINCT category FROM feat))"
+
+MODEL_MATRIX_SQL = _SPLIT + ", " + _LEVELS_CTE + """
+SELECT category, period, split, sales AS label,
+  list_concat([CAST(year AS DOUBLE), CAST(month AS DOUBLE), lag_1, lag_2, lag_3],
+              CASE WHEN use2 THEN [roll_2] ELSE CAST([] AS DOUBLE[]) END,
+              CASE WHEN use3 THEN [roll_3] ELSE CAST([] AS DOUBLE[]) END,
+              CASE WHEN use6 THEN [roll_6] ELSE CAST([] AS DOUBLE[]) END,
+              list_transform(lv[2:], lambda x: CASE WHEN category = x THEN 1.0 ELSE 0.0 END)) AS features
+FROM labelled, win, levels"""

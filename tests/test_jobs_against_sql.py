@@ -56,6 +56,10 @@ CASES = [
     (C.duplicate_delivery_report, C.DUPLICATE_DELIVERY_REPORT_SQL),
     (I.monthly_panel_upsert, I.MONTHLY_PANEL_UPSERT_SQL),
     (C.category_label_variants, C.CATEGORY_LABEL_VARIANTS_SQL),
+    (P.model_matrix, P.MODEL_MATRIX_SQL),
+    (FJ.align_requests_to_model, FJ.ALIGN_REQUESTS_TO_MODEL_SQL),
+    (FJ.scoring_schema_report, FJ.SCORING_SCHEMA_REPORT_SQL),
+    (FJ.empty_input_guard, FJ.EMPTY_INPUT_GUARD_SQL),
     (C.ledger_order_reconciliation, C.LEDGER_ORDER_RECONCILIATION_SQL),
 ]
 
