@@ -85,8 +85,9 @@ class Forecaster:
     spec: ForecasterSpec
     model: PipelineModel
 
-    def save(self, path: str) -> str:
-        spark = SparkSession.getActiveSession()
+    def save(self, path: str, spark: SparkSession | None = None) -> str:
+        """Write the model and its spec under ``path`` (replacing what is there)."""
+        spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         self.model.write().overwrite().save(f"{path}/model")
         spark.createDataFrame([(self.spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").json(f"{path}/spec")
         return path

@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from monthcast.operators.distribution import approx_quartiles, box_stats, outliers
 from monthcast.operators.ordering import with_row_index
