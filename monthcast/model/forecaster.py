@@ -86,10 +86,10 @@ class Forecaster:
     model: PipelineModel
 
     def save(self, path: str, spark: SparkSession | None = None) -> str:
-        """Write the model and its spec under ``path`` (replacing what is there)."""
+        """Write the model and its spec under ``path``, which must not exist yet."""
         spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-        self.model.write().overwrite().save(f"{path}/model")
-        spark.createDataFrame([(self.spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").json(f"{path}/spec")
+        self.model.write().save(f"{path}/model")
+        spark.createDataFrame([(self.spec.to_json(),)], "spec string").coalesce(1).write.mode("errorifexists").json(f"{path}/spec")
         return path
 
     @classmethod

@@ -1,10 +1,11 @@
-"""A stored category-month panel, updated in place one month-partition at a time.
+"""A stored category-month panel that is updated one month at a time, append-only.
 
-The panel is a Parquet table partitioned by ``period``. An update touches only
-the months present in the incoming rows: those partitions are read (partition
-pruning), merged with the incoming rows, materialised in the checkpoint folder
-and written back with dynamic partition overwrite. Other months are left as
-they are on disk.
+Layout: ``<path>/commit=<n>/part-*.parquet``. Each merge writes the complete
+new rows of the months it touches, and only those, as commit ``n + 1``; it
+never removes or rewrites earlier files. A panel holds one row per category and
+month, so a commit is a few small files, not one folder per month. A commit counts once Spark has written its
+``_SUCCESS`` marker, so a merge interrupted halfway leaves nothing a reader
+sees. A reader takes every month from the latest commit that contains it.
 
 Two merge modes:
 
@@ -13,6 +14,9 @@ Two merge modes:
 * ``replace``: incoming rows are running totals (a streaming aggregation's
   update output); they replace the stored values of their keys, so replaying a
   batch after a failure writes the same result again.
+
+Each commit may carry ``merged_through``, the load position of the rows it
+merged, so that recording progress and writing data are one atomic step.
 """
 
 from __future__ import annotations
@@ -23,63 +27,104 @@ from pyspark.sql import types as T
 
 from monthcast.session import checkpointed
 
-PANEL_SCHEMA = T.StructType(
+STORED_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),
+        T.StructField("period", T.DateType()),
         T.StructField("sales", T.DoubleType()),
         T.StructField("n_rows", T.LongType()),
-        T.StructField("period", T.DateType()),
+        T.StructField("merged_through", T.TimestampNTZType()),
+        T.StructField("commit", T.LongType()),
     ]
 )
+PANEL_COLUMNS = ["category", "period", "sales", "n_rows"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int]:
+    """(complete commits in order, the highest commit number present in any state)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return [], -1
+    complete, highest = [], -1
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("commit=")):
+            continue
+        try:
+            n = int(name.split("=", 1)[1])
+        except ValueError:
+            continue
+        highest = max(highest, n)
+        if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            complete.append(n)
+    return sorted(complete), highest
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of every complete commit, with its ``commit`` number."""
+    complete, _ = _commit_numbers(spark, path)
+    if not complete:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    paths = [f"{path}/commit={n}" for n in complete]
+    return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(*paths)
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The stored panel as (category, period, sales, n_rows); empty if nothing is stored yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], PANEL_SCHEMA).select("category", "period", "sales", "n_rows")
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select("category", "period", "sales", "n_rows")
+    """The current panel: (category, period, sales, n_rows), each month from its latest commit."""
+    stored = read_store(spark, path)
+    # One row per calendar month: bounded by the calendar, safe to broadcast.
+    latest = F.broadcast(stored.groupBy("period").agg(F.max("commit").alias("_latest")))
+    return stored.join(latest, "period").where(F.col("commit") == F.col("_latest")).select(*PANEL_COLUMNS)
 
 
-def _write(merged: DataFrame, path: str) -> None:
-    (
-        merged.select("category", "sales", "n_rows", "period")
-        .repartition("period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
+def merged_through(spark: SparkSession, path: str):
+    """The latest load position recorded by any complete commit, or None."""
+    row = read_store(spark, path).agg(F.max("merged_through").alias("m")).first()
+    return row["m"] if row else None
 
 
-def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add") -> int:
-    """Merge (category, period, sales, n_rows) rows into the panel at ``path``.
+def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add", position=None) -> int:
+    """Merge (category, period, sales, n_rows) rows into the panel at ``path`` as a new commit.
 
-    Returns the number of months touched. Only those month partitions are
-    rewritten.
+    Returns the number of months touched; only rows of those months are written.
+    ``position`` (a load time) is stored with the commit.
     """
     if mode not in ("add", "replace"):
         raise ValueError("mode must be 'add' or 'replace'")
-    incoming = checkpointed(incoming.select("category", "period", "sales", F.col("n_rows").cast("bigint")))
+    # The incoming rows are aggregates (one per key and month): materialise them
+    # once, so the raw rows behind them are not read a second time for the write.
+    incoming = checkpointed(incoming.select("category", "period", "sales", F.col("n_rows").cast("bigint").alias("n_rows")))
     touched = [r["period"] for r in incoming.select("period").distinct().collect()]
     if not touched:
         return 0
-    stored = read_panel(spark, path).where(F.col("period").isin(touched))
-    if mode == "add":
+    complete, highest = _commit_numbers(spark, path)
+    if not complete:
+        merged = incoming
+    elif mode == "add":
+        stored = read_panel(spark, path).where(F.col("period").isin(touched))
         merged = (
             stored.unionByName(incoming)
             .groupBy("category", "period")
             .agg(F.sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows"))
         )
     else:
+        stored = read_panel(spark, path).where(F.col("period").isin(touched))
         kept = stored.join(incoming.select("category", "period"), ["category", "period"], "left_anti")
         merged = kept.unionByName(incoming)
-    _write(checkpointed(merged), path)
+    (
+        merged.select(*PANEL_COLUMNS, F.lit(position).cast("timestamp_ntz").alias("merged_through"))
+        .write.mode("errorifexists")
+        .parquet(f"{path}/commit={highest + 1}")
+    )
     return len(touched)
-

@@ -126,6 +126,19 @@ def indicator_values(category: Column, levels: list[str]) -> list[Column]:
     return [F.when(category == F.lit(lv), 1.0).otherwise(0.0) for lv in levels[1:]]
 
 
+def keep_model_columns(table: DataFrame, keys: tuple[str, ...] = ("category", "period")) -> tuple[DataFrame, list[str]]:
+    """(the keys plus numeric and boolean columns of ``table``, names of the columns dropped)."""
+    from pyspark.sql import types as T
+
+    kept, dropped = [], []
+    for f in table.schema.fields:
+        if f.name in keys or isinstance(f.dataType, (T.NumericType, T.BooleanType)):
+            kept.append(f.name)
+        else:
+            dropped.append(f.name)
+    return table.select(*kept), dropped
+
+
 def model_matrix(
     labelled: DataFrame,
     numeric_features: list[str],

@@ -29,7 +29,7 @@ SCORING_REQUESTS = "scoring_requests"
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -43,7 +43,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     roles = resolve_roles(df)
     records = sales_records(df, roles, layout="year_month", keep=("RowID",))
     reasons = drop_reasons(df, roles.sales, year_month_period(F.col(roles.date)))
-    reasons.write.mode("overwrite").parquet(f"{out_dir}/drop_reasons")
+    reasons.write.mode("errorifexists").parquet(f"{out_dir}/drop_reasons")
     return _write_and_read(records, f"{out_dir}/records")
 
 

@@ -1,9 +1,10 @@
 """Incremental maintenance of the category-month panel from newly loaded order lines.
 
-A load log next to the stored panel records how far the order lines have been
+Every commit of the stored panel records how far the order lines have been
 merged (the latest LoadedAt merged). A run merges only rows loaded after that
-position, adds their sums and counts to the months they touch, and appends the
-new position to the log; running it again finds nothing new and changes nothing.
+position, adds their sums and counts to the months they touch, and writes the
+result and the new position in one commit; running it again finds nothing new
+and changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthcast.operators import panel_store
 from monthcast.operators.panel import monthly_panel
@@ -25,38 +25,18 @@ from monthcast.sources.tables import order_lines
 # Load time separating the stored panel from the rows merged into it.
 DEFAULT_CUTOFF = datetime(2019, 7, 1, 0, 0, 0)
 
-LOAD_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("merged_through", T.TimestampNTZType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("months_touched", T.IntegerType()),
-    ]
-)
-
-
-def merged_through(spark: SparkSession, log_path: str):
-    """The latest LoadedAt already merged, or None when nothing is stored."""
-    if not panel_store._exists(spark, log_path):
-        return None
-    row = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path).agg(F.max("merged_through").alias("m")).first()
-    return row["m"] if row else None
-
 
 def _increment(raw: DataFrame) -> DataFrame:
     records = sales_records(raw, resolve_roles(raw), layout="year_month")
     return monthly_panel(records, "category", "sales", "n_rows")
 
 
-def _record_load(spark: SparkSession, log_path: str, position, rows: int, months: int) -> None:
-    spark.createDataFrame([(position, rows, months)], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
-
-
-def merge_loaded_rows(spark: SparkSession, raw: DataFrame, panel_path: str, log_path: str, until=None) -> int:
-    """Merge rows of ``raw`` loaded after the logged position (and before ``until``, if given).
+def merge_loaded_rows(spark: SparkSession, raw: DataFrame, panel_path: str, until=None) -> int:
+    """Merge rows of ``raw`` loaded after the stored position (and before ``until``, if given).
 
     Returns the number of raw rows merged (0 when there is nothing new).
     """
-    position = merged_through(spark, log_path)
+    position = panel_store.merged_through(spark, panel_path)
     new = raw
     if position is not None:
         new = new.where(F.col("LoadedAt") > F.lit(position))
@@ -65,8 +45,7 @@ def merge_loaded_rows(spark: SparkSession, raw: DataFrame, panel_path: str, log_
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("LoadedAt").alias("hw")).first()
     if not stats["n"]:
         return 0
-    months = panel_store.merge(spark, _increment(new), panel_path, mode="add")
-    _record_load(spark, log_path, stats["hw"], int(stats["n"]), months)
+    panel_store.merge(spark, _increment(new), panel_path, mode="add", position=stats["hw"])
     return int(stats["n"])
 
 
@@ -76,11 +55,11 @@ def monthly_panel_upsert(spark: SparkSession, data_dir: str, cutoff: datetime =
     The merge is then run a second time to confirm that a rerun adds nothing.
     """
     out_dir = out_dir or new_run_dir(spark, "monthly_panel_upsert")
-    panel_path, log_path = f"{out_dir}/panel", f"{out_dir}/load_log"
+    panel_path = f"{out_dir}/panel"
     raw = order_lines(spark, data_dir)
-    merge_loaded_rows(spark, raw, panel_path, log_path, until=cutoff)
-    merge_loaded_rows(spark, raw, panel_path, log_path)
-    again = merge_loaded_rows(spark, raw, panel_path, log_path)
+    merge_loaded_rows(spark, raw, panel_path, until=cutoff)
+    merge_loaded_rows(spark, raw, panel_path)
+    again = merge_loaded_rows(spark, raw, panel_path)
     if again:
         raise RuntimeError(f"a repeated merge added {again} rows")
     return panel_store.read_panel(spark, panel_path)

@@ -9,14 +9,18 @@ the same schema returns the same values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text that stands for a missing value in exchanged CSV files.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+# Text that spreadsheet and pandas exports use for a missing value.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as CSV with a header (doubled quotes escape quotes)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as CSV with a header (doubled quotes escape quotes); an existing path is an error."""
     (
         df.write.mode(mode)
         .option("header", True)
@@ -42,7 +46,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("mode", "FAILFAST")
+        .option("nullValue", "")
     )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", False).csv(path)
+
+
+def missing_tokens_to_null(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """Text columns with missing-value tokens ('NA', 'N/A', 'NULL', ...) turned into NULL."""
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(
+        *[
+            (F.when(F.col(c).isin(list(tokens)), F.lit(None).cast("string")).otherwise(F.col(c)) if c in text else F.col(c)).alias(c)
+            for c in df.columns
+        ]
+    )
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A raw export in CSV: declared schema (amounts and dates as text), missing tokens as NULL."""
+    return missing_tokens_to_null(read_csv(spark, path, schema).select(*[F.col(f.name) for f in schema.fields]))

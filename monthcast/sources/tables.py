@@ -75,8 +75,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``, with its declared schema when it has one."""
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``data_dir``, with its declared schema when it has one.
+
+    ``fmt`` is 'parquet' (``<name>.parquet``) or 'csv' (``<name>.csv``, a file or a
+    folder of part files with a header; missing-value tokens become NULL).
+    """
+    if fmt == "csv":
+        from monthcast.sources.csvio import read_raw_csv
+
+        schema = SCHEMAS.get(name)
+        if schema is None:
+            raise ValueError(f"no declared schema for {name}; read it with read_csv")
+        return read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
+    if fmt != "parquet":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:

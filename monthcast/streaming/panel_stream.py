@@ -53,7 +53,13 @@ def start_panel_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        panel_store.merge(batch.sparkSession, batch, panel_path, mode="replace")
+        # The batch is read twice (touched months, merged rows); keep it so the
+        # stateful aggregation behind it is not run again.
+        batch.persist()
+        try:
+            panel_store.merge(batch.sparkSession, batch, panel_path, mode="replace")
+        finally:
+            batch.unpersist()
 
     writer = (
         panel_updates(source)

@@ -1,3 +1,4 @@
+import os
 import tempfile
 from datetime import date, datetime
 
@@ -21,7 +22,7 @@ def test_upsert_equals_whole_table_and_rerun_changes_nothing(spark, sf_small):
     got = monthly_panel_upsert(spark, sf_small, out_dir=out)
     assert_same_rows(spark_rows(got), spark_rows(_whole_panel(spark, sf_small)))
     before = spark_rows(got)
-    assert merge_loaded_rows(spark, order_lines(spark, sf_small), f"{out}/panel", f"{out}/load_log") == 0
+    assert merge_loaded_rows(spark, order_lines(spark, sf_small), f"{out}/panel") == 0
     assert_same_rows(spark_rows(panel_store.read_panel(spark, f"{out}/panel")), before)
 
 
@@ -32,11 +33,25 @@ def test_upsert_rewrites_only_touched_months(spark):
     delta = spark.createDataFrame([("a", date(2020, 2, 1), 5.0, 2), ("c", date(2020, 3, 1), 1.0, 1)],
                                   "category string, period date, sales double, n_rows long")
     assert panel_store.merge(spark, delta, f"{folder}/p") == 2
+    # the first commit is kept as written; the second holds only the two touched months
+    assert sorted(r["period"] for r in panel_store.read_store(spark, f"{folder}/p").where("commit = 1").select("period").distinct().collect()) == [date(2020, 2, 1), date(2020, 3, 1)]
     got = sorted(spark_rows(panel_store.read_panel(spark, f"{folder}/p")))
     assert got == [("a", date(2020, 1, 1), 1.0, 1), ("a", date(2020, 2, 1), 7.0, 3), ("b", date(2020, 2, 1), 3.0, 1),
                    ("c", date(2020, 3, 1), 1.0, 1)]
 
 
+def test_incomplete_commit_is_ignored(spark):
+    folder = tempfile.mkdtemp(prefix="monthcast-test-")
+    rows = spark.createDataFrame([("a", date(2020, 1, 1), 1.0, 1)], "category string, period date, sales double, n_rows long")
+    panel_store.merge(spark, rows, f"{folder}/p")
+    # a commit folder without its success marker, as a crashed writer would leave it
+    rows.write.parquet(f"{folder}/p/commit=1")
+    os.remove(f"{folder}/p/commit=1/_SUCCESS")
+    assert spark_rows(panel_store.read_panel(spark, f"{folder}/p")) == [("a", date(2020, 1, 1), 1.0, 1)]
+    panel_store.merge(spark, rows, f"{folder}/p")
+    assert spark_rows(panel_store.read_panel(spark, f"{folder}/p")) == [("a", date(2020, 1, 1), 2.0, 2)]
+
+
 def test_stream_survives_a_restart(spark, sf_small):
     run = tempfile.mkdtemp(prefix="monthcast-test-")
     landing, panel, ckpt = f"{run}/landing", f"{run}/panel", f"{run}/checkpoint"

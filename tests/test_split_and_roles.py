@@ -118,3 +118,30 @@ def test_bad_date_dropped_when_lenient(spark):
     df = spark.createDataFrame([("c", "1", "2015-13"), ("c", "2", "2015-12")], "Category string, Sales string, YearMonth string")
     got = [r["sales"] for r in sales_records(df, resolve_roles(df)).collect()]
     assert got == [2.0]
+
+
+def test_keep_model_columns_reports_drops(spark):
+    df = spark.createDataFrame([("a", date(2020, 1, 1), 1.0, "x", True)], "category string, period date, sales double, note string, flag boolean")
+    kept, dropped = S.keep_model_columns(df)
+    assert kept.columns == ["category", "period", "sales", "flag"] and dropped == ["note"]
+
+
+def test_raw_csv_input_gives_the_same_panel(spark, sf_small, tmp_path):
+    from monthcast.operators.panel import monthly_panel
+    from monthcast.sources.tables import order_lines, read_table
+
+    raw = order_lines(spark, sf_small)
+    folder = str(tmp_path)
+    raw.write.option("header", True).option("escape", '"').option("ignoreTrailingWhiteSpace", False) \
+        .option("ignoreLeadingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{folder}/order_lines.csv")
+    from_csv = read_table(spark, folder, "order_lines", fmt="csv")
+    a = monthly_panel(sales_records(from_csv, resolve_roles(from_csv), layout="year_month"))
+    b = monthly_panel(sales_records(raw, resolve_roles(raw), layout="year_month"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_missing_tokens_become_null(spark):
+    from monthcast.sources.csvio import missing_tokens_to_null
+
+    df = spark.createDataFrame([("NA", 1), ("N/A", 2), ("Technology", 3), ("null", 4)], "Category string, n int")
+    assert [r["Category"] for r in missing_tokens_to_null(df).orderBy("n").collect()] == [None, None, "Technology", None]
