@@ -69,6 +69,7 @@ def test_missing_or_unreadable_model_is_an_error(spark):
 
 def test_alignment_zero_fills_keeps_extras_and_nulls(spark, trained):
     forecaster, _, _ = trained
+    # scoring requests made up for the test
     rows = [
         (1, "Technology", 2019, 1, 1.0, 2.0, 3.0, 4.0, "x"),
         (2, "Furniture", 2019, 2, None, 2.0, 3.0, 4.0, "y"),

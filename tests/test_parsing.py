@@ -12,6 +12,7 @@ def _one_col(spark, values, expr, dtype="string"):
 
 
 def test_parse_number_accepts_plain_numbers_only(spark):
+    # dirty amount texts made up for the test
     values = ["12.5", "-3", "1e3", "123450e-2", "+4", ".5", "0", "-0.0",
               "1,200.50", "$5.00", "NaN", "N/A", "12d", "", None, " 12", "12 ", "1e", "e3", "--1", "Infinity"]
     got = _one_col(spark, values, parse_number)
@@ -33,6 +34,7 @@ def test_strict_year_month_fails_naming_the_value(spark):
 
 
 def test_lenient_date_layouts(spark):
+    # date texts, valid and corrupted, made up for the test
     values = {
         "2016-03-14": date(2016, 3, 14),
         "2016-3-4": date(2016, 3, 4),
@@ -70,6 +72,7 @@ def test_lenient_date_without_time(spark):
 
 def test_parsers_never_raise_under_ansi(spark):
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    # corrupted texts made up for the test
     junk = ["99999999", "9999-99-99", "00/00/0000", "1" * 40, "2016-1-1 99:99", "1e400"]
     assert len(_one_col(spark, junk, lenient_date)) == len(junk)
     assert len(_one_col(spark, junk, parse_number)) == len(junk)

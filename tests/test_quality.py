@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def test_versions_tell_null_positions_apart(spark):
+    # re-sent rows made up for the test
     rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "x", "y"), (3, "z", None), (3, "z", None)]
     df = spark.createDataFrame(rows, "RowID long, p string, q string")
     got = sorted(tuple(r) for r in duplicate_deliveries(df).collect())

@@ -108,6 +108,7 @@ def test_date_found_by_content_over_threshold(spark):
 
 
 def test_dirty_sales_and_null_category(spark):
+    # dirty amounts made up for the test
     rows = [(None, v, "2015-01") for v in ["12.5", "-3", "1e3", "1,200", "$5", "NaN", "1d", ""]]
     df = spark.createDataFrame(rows, "Category string, Sales string, YearMonth string")
     got = sorted((r["category"], r["sales"]) for r in sales_records(df, resolve_roles(df)).collect())
