@@ -6,9 +6,9 @@ costs no more than any other:
 
 1. count each distinct (group, value): a shuffle spread over all values, with
    map-side partial counts;
-2. cut each group's distinct values into value ranges at approximate
-   quantiles, total the counts per range (a small table), and turn those totals
-   into each range's starting rank;
+2. when a group has more distinct values than one task should rank, cut each
+   group's values into ranges at approximate quantiles; total the counts per
+   range (a small table) and turn those totals into each range's starting rank;
 3. number the values inside each range with a running count (one window
    partition per group and range), offset by the range's starting rank;
 4. read the order statistics and whisker ends with ordinary aggregations.
@@ -30,19 +30,29 @@ WHISKER_REACH = 1.5
 QUARTILES = (0.25, 0.5, 0.75)
 # Sketch accuracy for approximate quartiles: rank error at most 1/accuracy of n.
 APPROX_ACCURACY = 10_000
-# Value ranges per group for exact ranking; each holds about 1/RANGES of a group's distinct values.
-RANGES = 64
+# Distinct values one task ranks at most; groups with more are cut into value ranges.
+RANGE_ROWS = 1_000_000
 
 
-def _ranked_values(values: DataFrame, keys: list[str], value: str, ranges: int) -> DataFrame:
-    """Distinct (keys, value) with _cnt, and _start/_end: the 0-based rank interval of its copies; plus n."""
+def _ranked_values(values: DataFrame, keys: list[str], value: str, ranges: int | None) -> DataFrame:
+    """Distinct (keys, value) with _cnt, and _start/_end: the 0-based rank interval of its copies; plus n.
+
+    ``ranges`` (value ranges per group) defaults to what the widest group needs so
+    that no range holds more than RANGE_ROWS distinct values.
+    """
     counts = checkpointed(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 1000).alias("_b"))
+    if ranges is None:
+        widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        ranges = max(1, -(-widest // RANGE_ROWS))
     v = F.col(value)
-    bucketed = counts.join(bounds, keys).select(
-        *keys, value, "_cnt", F.size(F.filter(F.col("_b"), lambda b: b <= v)).alias("_r")
-    )
+    if ranges == 1:
+        bucketed = counts.withColumn("_r", F.lit(0))
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10_000).alias("_b"))
+        bucketed = counts.join(bounds, keys).select(
+            *keys, value, "_cnt", F.size(F.filter(F.col("_b"), lambda b: b <= v)).alias("_r")
+        )
     totals = bucketed.groupBy(*keys, "_r").agg(F.sum("_cnt").alias("_rt"))
     before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -59,7 +69,7 @@ def _ranked_values(values: DataFrame, keys: list[str], value: str, ranges: int)
     )
 
 
-def box_stats(values: DataFrame, keys: list[str], value: str = "sales", reach: float = WHISKER_REACH, ranges: int = RANGES) -> DataFrame:
+def box_stats(values: DataFrame, keys: list[str], value: str = "sales", reach: float = WHISKER_REACH, ranges: int | None = None) -> DataFrame:
     """keys..., n, q1, median, q3, whisker_low, whisker_high, n_outliers per group.
 
     whisker_low is the smallest value at least q1 - reach x iqr, but not above q1;

@@ -40,11 +40,12 @@ def test_box_stats_match_brute_force(spark):
         # repeated values and heavy tails, as in real amounts
         rows += [(g, float(round(rng.lognormvariate(3, 1.5), 1) * rng.choice([1, 1, 1, -1]))) for _ in range(n)]
     df = spark.createDataFrame(rows, "g int, sales double").repartition(7)
-    got = {r["g"]: r.asDict() for r in box_stats(df, ["g"]).collect()}
-    for g in range(5):
-        exp = _brute_box([v for k, v in rows if k == g])
-        for k, v in exp.items():
-            assert got[g][k] == pytest.approx(v, rel=1e-9, abs=1e-9), (g, k)
+    for ranges in (None, 1, 9):
+        got = {r["g"]: r.asDict() for r in box_stats(df, ["g"], ranges=ranges).collect()}
+        for g in range(5):
+            exp = _brute_box([v for k, v in rows if k == g])
+            for k, v in exp.items():
+                assert got[g][k] == pytest.approx(v, rel=1e-9, abs=1e-9), (ranges, g, k)
 
 
 def test_approx_quartiles_rank_bound(spark):
