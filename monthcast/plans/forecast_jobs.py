@@ -65,9 +65,8 @@ class Prepared:
     spec: ForecasterSpec
 
 
-def prepare(spark: SparkSession, data_dir: str, params: dict | None = None) -> Prepared:
-    """Feature table, split, levels and model matrix of the order lines, and the model spec."""
-    table, fspec = category_features(spark, data_dir)
+def prepare_table(table: DataFrame, fspec: FeatureSpec, params: dict | None = None) -> Prepared:
+    """Split, levels, model matrix and model spec of a (checkpointed) category feature table."""
     labelled, holdout = S.label_split(table)
     levels = S.category_levels(table)
     matrix, kept = S.model_matrix(labelled, fspec.numeric_features, levels)
@@ -77,6 +76,12 @@ def prepare(spark: SparkSession, data_dir: str, params: dict | None = None) -> P
     return Prepared(table, fspec, labelled, holdout, levels, matrix, spec)
 
 
+def prepare(spark: SparkSession, data_dir: str, params: dict | None = None) -> Prepared:
+    """Feature table, split, levels and model matrix of the order lines, and the model spec."""
+    table, fspec = category_features(spark, data_dir)
+    return prepare_table(table, fspec, params)
+
+
 def model_spec(spark: SparkSession, data_dir: str) -> ForecasterSpec:
     """The feature list, windows and levels a forecaster trained on these order lines uses."""
     table, fspec = category_features(spark, data_dir)
@@ -98,17 +103,31 @@ class TrainingRun:
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
-def train(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> TrainingRun:
-    """Run the whole training job and write its outputs under ``out_dir``.
+def train(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None, estimator=None) -> TrainingRun:
+    """Run the whole training job on the order lines in ``data_dir``; see ``train_table``."""
+    table, fspec = category_features(spark, data_dir)
+    return train_table(spark, table, fspec, out_dir, params, estimator)
+
+
+def train_table(
+    spark: SparkSession,
+    table: DataFrame,
+    fspec: FeatureSpec,
+    out_dir: str | None = None,
+    params: dict | None = None,
+    estimator=None,
+) -> TrainingRun:
+    """Train and evaluate the forecaster on a category feature table; write its outputs under ``out_dir``.
 
     Outputs: ``features`` (feature table with indicators, CSV with header),
     ``holdout`` (complete holdout rows, CSV), ``model`` (the saved forecaster) and
     ``predictions`` (category, period, y_true, y_pred per holdout row, CSV).
     Fails, before anything is trained, when the feature table has no months or
-    either split is empty.
+    either split is empty. ``estimator`` replaces the boosted trees with any
+    Spark ML regressor reading ``features`` and ``label``.
     """
     out_dir = out_dir or new_run_dir(spark, "train_forecaster")
-    prep = prepare(spark, data_dir, params)
+    prep = prepare_table(table, fspec, params)
     matrix = checkpointed(prep.matrix)
     S.require_rows(matrix.where(F.col("split") == "train"), "train_rows")
     S.require_rows(matrix.where(F.col("split") == "test"), "test_rows")
@@ -118,9 +137,9 @@ def train(spark: SparkSession, data_dir: str, out_dir: str | None = None, params
         prep.table.where(F.col("period") >= F.lit(prep.holdout[-1])).orderBy("category", "period"), f"{out_dir}/holdout"
     )
 
-    model = fit_regressor(training_frame(matrix), prep.spec.params)
+    model = fit_regressor(training_frame(matrix), prep.spec.params, estimator)
     forecaster = Forecaster(prep.spec, model)
-    model_path = forecaster.save(f"{out_dir}/model")
+    model_path = forecaster.save(f"{out_dir}/model", spark)
 
     test = matrix.where(F.col("split") == "test").select(
         "category", "period", F.col("label").alias("y_true"), array_to_vector("features").alias("features")

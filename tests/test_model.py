@@ -128,3 +128,24 @@ def test_scored_export_has_a_leading_row_index(spark, trained):
     got = {r["RequestID"]: (r["row_index"], r["prediction"]) for r in out.collect()}
     assert [got[k][0] for k in sorted(got)] == list(range(6))
     assert got[7][1] is None and all(v[1] is not None for k, v in got.items() if k != 7)
+
+
+def test_golden_forecaster_with_default_settings(spark):
+    """The full job on the known panel: 400 trees, holdout RMSE within 1.25 x the original tool's."""
+    from monthcast.operators import evaluate
+    from monthcast.plans.forecast_jobs import predictions_schema, train_table
+    from monthcast.sources.csvio import read_csv
+
+    from golden import PREDICTION_RMSE
+
+    panel = spark.createDataFrame(panel_rows(), "category string, period date, sales double")
+    table, fspec = feature_table(panel)
+    run = train_table(spark, table, fspec, out_dir=os.path.join(tempfile.mkdtemp(prefix="monthcast-test-"), "run"))
+    preds = read_csv(spark, run.predictions_path, predictions_schema())
+    assert preds.count() == 18
+    assert preds.select("period").distinct().count() == 6  # every row keeps its own month
+    rmse = {r["category"]: r["rmse"] for r in evaluate.rmse_by(preds).collect()}
+    assert all(math.isfinite(v) for v in rmse.values())
+    assert rmse[None] <= 1.25 * PREDICTION_RMSE[None]
+    loaded = Forecaster.load(spark, run.model_path)
+    assert loaded.spec.features == run.forecaster.spec.features and loaded.spec.params["maxIter"] == 400
