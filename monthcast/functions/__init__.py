@@ -12,6 +12,7 @@ from monthcast.functions.parsing import (
     month_period,
     parse_number,
     strict_year_month_period,
+    timestamp_ntz_literal,
     year_month_period,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "month_period",
     "parse_number",
     "strict_year_month_period",
+    "timestamp_ntz_literal",
     "year_month_period",
 ]

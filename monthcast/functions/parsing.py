@@ -149,6 +149,17 @@ def with_lenient_date(df, column: str, name: str, day_first: bool = False, allow
     return staged.withColumn(name, date_from_parts(F.col(tmp), day_first)).drop(tmp)
 
 
+def timestamp_ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, built from its text.
+
+    ``F.lit(datetime)`` goes through the Python process's time zone; reading the
+    text keeps wall-clock values such as load times unchanged in any zone.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_period(date_col: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(date_col), "month")

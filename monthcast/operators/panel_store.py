@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthcast.functions.parsing import timestamp_ntz_literal
 from monthcast.session import checkpointed
 
 STORED_SCHEMA = T.StructType(
@@ -123,7 +124,7 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
         kept = stored.join(incoming.select("category", "period"), ["category", "period"], "left_anti")
         merged = kept.unionByName(incoming)
     (
-        merged.select(*PANEL_COLUMNS, F.lit(position).cast("timestamp_ntz").alias("merged_through"))
+        merged.select(*PANEL_COLUMNS, timestamp_ntz_literal(position).alias("merged_through"))
         .write.mode("errorifexists")
         .parquet(f"{path}/commit={highest + 1}")
     )

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.functions.parsing import timestamp_ntz_literal
 from monthcast.operators import panel_store
 from monthcast.operators.panel import monthly_panel
 from monthcast.operators.records import sales_records
@@ -39,9 +40,9 @@ def merge_loaded_rows(spark: SparkSession, raw: DataFrame, panel_path: str, unti
     position = panel_store.merged_through(spark, panel_path)
     new = raw
     if position is not None:
-        new = new.where(F.col("LoadedAt") > F.lit(position))
+        new = new.where(F.col("LoadedAt") > timestamp_ntz_literal(position))
     if until is not None:
-        new = new.where(F.col("LoadedAt") < F.lit(until))
+        new = new.where(F.col("LoadedAt") < timestamp_ntz_literal(until))
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("LoadedAt").alias("hw")).first()
     if not stats["n"]:
         return 0

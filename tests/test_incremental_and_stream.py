@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from monthcast.functions import timestamp_ntz_literal
 from monthcast.operators import panel_store
 from monthcast.plans.common import category_panel
 from monthcast.plans.incremental_jobs import merge_loaded_rows, monthly_panel_upsert
@@ -56,7 +57,7 @@ def test_stream_survives_a_restart(spark, sf_small):
     run = tempfile.mkdtemp(prefix="monthcast-test-")
     landing, panel, ckpt = f"{run}/landing", f"{run}/panel", f"{run}/checkpoint"
     raw = order_lines(spark, sf_small)
-    split = datetime(2017, 1, 1)
+    split = timestamp_ntz_literal(datetime(2017, 1, 1))
     raw.where(F.col("LoadedAt") < split).repartitionByRange(3, "LoadedAt").write.parquet(landing)
     run_until_caught_up(spark, landing, panel, ckpt)
     first = panel_store.read_panel(spark, panel).count()
@@ -68,5 +69,14 @@ def test_stream_survives_a_restart(spark, sf_small):
     assert_same_rows(spark_rows(panel_store.read_panel(spark, panel)), spark_rows(_whole_panel(spark, sf_small)))
 
 
+def test_ntz_literal_ignores_time_zones(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(datetime(2019, 7, 1, 0, 0, 0),)], "t timestamp_ntz")
+        assert df.where(F.col("t") == timestamp_ntz_literal(datetime(2019, 7, 1))).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_declared_schema_matches_the_table(spark, sf_small):
     assert order_lines(spark, sf_small).schema == ORDER_LINES_SCHEMA
