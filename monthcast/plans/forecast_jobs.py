@@ -376,3 +376,8 @@ EMPTY_INPUT_GUARD_SQL = _FEATURE_CTES + """, c AS (
   UNION ALL SELECT 'test_rows', (SELECT count(*) FROM labelled WHERE split = 'test')
   UNION ALL SELECT 'scoring_rows', (SELECT count(*) FROM scoring_requests))
 SELECT "check", rows, rows >= 1 AS passed FROM c"""
+
+
+def scored_preview(scored: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` scored rows in row-index order, for a quick look at a scoring run."""
+    return scored.orderBy("row_index").limit(n)
