@@ -17,6 +17,10 @@ Two merge modes:
 
 Each commit may carry ``merged_through``, the load position of the rows it
 merged, so that recording progress and writing data are one atomic step.
+
+Every SNAPSHOT_EVERY commits a merge writes the whole current panel instead of
+only the touched months and marks the commit as a full snapshot; readers start
+from the latest snapshot, so reading stays cheap however long a stream runs.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 PANEL_COLUMNS = ["category", "period", "sales", "n_rows"]
+# Commits between full snapshots, and the marker file of a snapshot commit.
+SNAPSHOT_EVERY = 50
+SNAPSHOT_MARKER = "_FULL_SNAPSHOT"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,12 +59,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int]:
-    """(complete commits in order, the highest commit number present in any state)."""
+def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int, int]:
+    """(complete commits from the latest full snapshot on, highest commit number in any state,
+    complete commits written since that snapshot)."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return [], -1
-    complete, highest = [], -1
+        return [], -1, 0
+    complete, full, highest = [], [], -1
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("commit=")):
@@ -69,12 +77,17 @@ def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int]:
         highest = max(highest, n)
         if fs.exists(status.getPath().suffix("/_SUCCESS")):
             complete.append(n)
-    return sorted(complete), highest
+            if fs.exists(status.getPath().suffix("/" + SNAPSHOT_MARKER)):
+                full.append(n)
+    complete.sort()
+    start = max(full) if full else -1
+    live = [n for n in complete if n >= start]
+    return live, highest, len([n for n in live if n > start])
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of every complete commit, with its ``commit`` number."""
-    complete, _ = _commit_numbers(spark, path)
+    """Every row of the complete commits from the latest full snapshot on, with its ``commit`` number."""
+    complete, _, _ = _commit_numbers(spark, path)
     if not complete:
         return spark.createDataFrame([], STORED_SCHEMA)
     paths = [f"{path}/commit={n}" for n in complete]
@@ -109,23 +122,31 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
     touched = [r["period"] for r in incoming.select("period").distinct().collect()]
     if not touched:
         return 0
-    complete, highest = _commit_numbers(spark, path)
+    complete, highest, since_snapshot = _commit_numbers(spark, path)
+    snapshot = bool(complete) and since_snapshot + 1 >= SNAPSHOT_EVERY
     if not complete:
         merged = incoming
-    elif mode == "add":
-        stored = read_panel(spark, path).where(F.col("period").isin(touched))
-        merged = (
-            stored.unionByName(incoming)
-            .groupBy("category", "period")
-            .agg(F.sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows"))
-        )
     else:
-        stored = read_panel(spark, path).where(F.col("period").isin(touched))
-        kept = stored.join(incoming.select("category", "period"), ["category", "period"], "left_anti")
-        merged = kept.unionByName(incoming)
+        current = read_panel(spark, path)
+        stored = current.where(F.col("period").isin(touched))
+        if mode == "add":
+            merged = (
+                stored.unionByName(incoming)
+                .groupBy("category", "period")
+                .agg(F.sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows"))
+            )
+        else:
+            kept = stored.join(incoming.select("category", "period"), ["category", "period"], "left_anti")
+            merged = kept.unionByName(incoming)
+        if snapshot:
+            merged = current.where(~F.col("period").isin(touched)).unionByName(merged)
+    target = f"{path}/commit={highest + 1}"
     (
         merged.select(*PANEL_COLUMNS, timestamp_ntz_literal(position).alias("merged_through"))
         .write.mode("errorifexists")
-        .parquet(f"{path}/commit={highest + 1}")
+        .parquet(target)
     )
+    if snapshot:
+        fs, hpath = _fs(spark, f"{target}/{SNAPSHOT_MARKER}")
+        fs.create(hpath, False).close()
     return len(touched)

@@ -80,3 +80,20 @@ def test_ntz_literal_ignores_time_zones(spark):
 
 def test_declared_schema_matches_the_table(spark, sf_small):
     assert order_lines(spark, sf_small).schema == ORDER_LINES_SCHEMA
+
+
+def test_snapshots_bound_what_readers_read(spark, monkeypatch):
+    monkeypatch.setattr(panel_store, "SNAPSHOT_EVERY", 3)
+    folder = tempfile.mkdtemp(prefix="monthcast-test-")
+    schema = "category string, period date, sales double, n_rows long"
+    expected = {}
+    for i in range(7):
+        rows = [("a", date(2020, 1 + i % 4, 1), 1.0 + i, 1), ("b", date(2020, 1, 1), 2.0, 2)]
+        for c, p, v, n in rows:
+            s, k = expected.get((c, p), (0.0, 0))
+            expected[(c, p)] = (s + v, k + n)
+        panel_store.merge(spark, spark.createDataFrame(rows, schema), f"{folder}/p")
+    got = {(r["category"], r["period"]): (r["sales"], r["n_rows"]) for r in panel_store.read_panel(spark, f"{folder}/p").collect()}
+    assert got == expected
+    commits = sorted({r["commit"] for r in panel_store.read_store(spark, f"{folder}/p").select("commit").collect()})
+    assert commits[0] > 0 and len(commits) <= 3
