@@ -210,9 +210,11 @@ def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, ou
     """
     forecaster = Forecaster.load(spark, model_path)
     S.require_rows(requests, "scoring_rows")
-    scored = predict(requests, forecaster, warn=True)
-    indexed = with_row_index(scored, order_by, "row_index")
-    write_csv(indexed.select("row_index", *scored.columns), out_path)
+    # The index depends on the key only: number the requests first, so the jobs
+    # that find the index ranges do not run the model.
+    indexed = with_row_index(requests, order_by, "row_index")
+    scored = predict(indexed, forecaster, warn=True)
+    write_csv(scored.select("row_index", *requests.columns, "prediction"), out_path)
     schema = T.StructType([T.StructField("row_index", T.LongType())] + list(requests.schema.fields) + [T.StructField("prediction", T.DoubleType())])
     return read_csv(spark, out_path, schema)
 

@@ -128,6 +128,10 @@ def test_scored_export_has_a_leading_row_index(spark, trained):
     got = {r["RequestID"]: (r["row_index"], r["prediction"]) for r in out.collect()}
     assert [got[k][0] for k in sorted(got)] == list(range(6))
     assert got[7][1] is None and all(v[1] is not None for k, v in got.items() if k != 7)
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        direct = {r["RequestID"]: r["prediction"] for r in predict(req, Forecaster.load(spark, f"{folder}/model")).collect()}
+    assert direct == {k: v[1] for k, v in got.items()}
 
 
 def test_golden_forecaster_with_default_settings(spark):
