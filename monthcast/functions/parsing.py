@@ -166,8 +166,8 @@ def month_period(date_col: Column | str) -> Column:
 
 
 def month_name(period_col: Column | str) -> Column:
-    """'Jan' to 'Dec' for a date."""
-    return F.date_format(_col(period_col), "MMM")
+    """'Jan' to 'Dec' for a date, independent of any locale."""
+    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(period_col)))
 
 
 def date_like(c: Column | str) -> Column:

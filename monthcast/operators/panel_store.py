@@ -54,11 +54,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int, int]:
     """(complete commits from the latest full snapshot on, highest commit number in any state,
     complete commits written since that snapshot)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.parsing import is_number_text, strict_year_month_period, with_lenient_date, year_month_period
+from monthcast.functions.parsing import is_number_text, month_name, strict_year_month_period, with_lenient_date, year_month_period
 from monthcast.operators import quality
 from monthcast.operators.features import feature_table
 from monthcast.operators.panel import monthly_panel
@@ -150,7 +150,7 @@ def year_month_strict_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         "period",
         F.year("period").alias("year"),
         F.month("period").alias("month"),
-        F.date_format("period", "MMM").alias("month_name"),
+        month_name("period").alias("month_name"),
     )
 
 
