@@ -185,7 +185,8 @@ def holdout_set_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout predictions of the trained forecaster and of the same forecaster saved and loaded.
 
-    Fails when the loaded forecaster's feature names, windows or levels differ.
+    Fails when the loaded forecaster's feature names, windows or levels differ,
+    or when any of its predictions differs from the trained model's.
     """
     run = trained(spark, data_dir)
     loaded = Forecaster.load(spark, run.model_path)
@@ -194,8 +195,15 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("the loaded forecaster's spec differs from the trained one")
     holdout = read_csv(spark, run.holdout_path, FEATURE_TABLE_SCHEMA)
     fitted = predict(holdout, run.forecaster, warn=False).withColumnRenamed("prediction", "y_pred_fitted")
-    both = predict(fitted, loaded, warn=False).withColumnRenamed("prediction", "y_pred_loaded")
-    return both.select("category", "period", "sales", "y_pred_fitted", "y_pred_loaded")
+    both = checkpointed(
+        predict(fitted, loaded, warn=False)
+        .withColumnRenamed("prediction", "y_pred_loaded")
+        .select("category", "period", "sales", "y_pred_fitted", "y_pred_loaded")
+    )
+    differing = both.where(~F.col("y_pred_fitted").eqNullSafe(F.col("y_pred_loaded"))).count()
+    if differing:
+        raise RuntimeError(f"the loaded forecaster predicts {differing} holdout rows differently")
+    return both
 
 
 SCORED_COLUMNS = [f.name for f in SCORING_REQUESTS_SCHEMA.fields] + ["prediction", "row_index"]
