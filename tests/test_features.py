@@ -51,7 +51,9 @@ def test_golden_naive_baselines(golden_panel):
 
 def test_golden_prediction_rmse(spark):
     preds = spark.createDataFrame(prediction_rows(), "category string, period date, y_true double, y_pred double")
-    got = {r["category"]: (r["n_rows"], r["rmse"]) for r in evaluate.rmse_by(preds).collect()}
+    rows = evaluate.rmse_by(preds).collect()
+    assert [r["category"] for r in rows] == ["Furniture", "Technology", "Office Supplies", None]
+    got = {r["category"]: (r["n_rows"], r["rmse"]) for r in rows}
     assert got[None][0] == 18
     for k, v in PREDICTION_RMSE.items():
         assert abs(got[k][1] - v) < 5e-4, k
