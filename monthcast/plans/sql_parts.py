@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states, independently of Spark, what
+"""Building blocks of SQL statements that state, independently of Spark, what
 several jobs return. The SQL runs on DuckDB over the same tables, registered as
 views under their names, and the tests compare it with the Spark jobs.
 """

@@ -28,7 +28,7 @@ def assert_same_rows(spark_rows, duck_rows, columns=None):
     """Multiset equality of rows, doubles compared with a relative tolerance."""
     a = sorted((tuple(norm(x) for x in r) for r in spark_rows), key=_key)
     b = sorted((tuple(norm(x) for x in r) for r in duck_rows), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)}, reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)}, SQL {len(b)}"
     for x, y in zip(a, b):
         assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"rows differ: {x} vs {y}"
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same rows as that SQL on DuckDB.
+"""Every job that has an equivalent SQL statement must return the same rows as it does on DuckDB.
 
 Run on the smallest scale factor and on the tables with nulls, repeated rows
 and repeated keys when that folder is present.

@@ -18,7 +18,7 @@ def _mk(y, m, d):
         return None
 
 
-def reference_date(s, day_first=False, allow_time=True):
+def python_date(s, day_first=False, allow_time=True):
     if s is None:
         return None
     time = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?" if allow_time else ""
@@ -35,7 +35,7 @@ def reference_date(s, day_first=False, allow_time=True):
     return None
 
 
-def reference_number(s):
+def python_number(s):
     return float(s) if s is not None and NUMBER.fullmatch(s) else None
 
 
@@ -61,17 +61,17 @@ number_text = st.one_of(
 
 @settings(max_examples=4, deadline=None)
 @given(st.lists(date_text, min_size=150, max_size=150), st.booleans(), st.booleans())
-def test_lenient_date_matches_reference(spark, texts, day_first, allow_time):
+def test_lenient_date_matches_python_rules(spark, texts, day_first, allow_time):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
     got = {r["i"]: r["d"] for r in df.select("i", lenient_date("v", day_first, allow_time).alias("d")).collect()}
     for i, t in enumerate(texts):
-        assert got[i] == reference_date(t, day_first, allow_time), t
+        assert got[i] == python_date(t, day_first, allow_time), t
 
 
 @settings(max_examples=4, deadline=None)
 @given(st.lists(number_text, min_size=150, max_size=150))
-def test_parse_number_matches_reference(spark, texts):
+def test_parse_number_matches_python_rules(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
     got = {r["i"]: r["n"] for r in df.select("i", parse_number("v").alias("n")).collect()}
     for i, t in enumerate(texts):
-        assert got[i] == reference_number(t), t
+        assert got[i] == python_number(t), t
