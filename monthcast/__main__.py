@@ -1,0 +1,5 @@
+import sys
+
+from monthcast.cli import main
+
+sys.exit(main())

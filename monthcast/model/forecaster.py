@@ -155,16 +155,17 @@ def _category_column(df: DataFrame, spec: ForecasterSpec) -> str | None:
 @dataclass(frozen=True)
 class Alignment:
     values: list[Column]  # one double per model feature, in order
-    present: list[Column]  # the present source columns (NULL there means no prediction)
+    present: list[Column]  # the present features as numbers (NULL there means no prediction)
     missing: list[str]  # model features absent from the table, scored as 0
 
 
 def align(df: DataFrame, spec: ForecasterSpec) -> Alignment:
     """Map a table's columns onto the model's features.
 
-    A feature with a column of its name is used as it is (NULLs kept). Category
-    indicators are derived from the table's category column: 1.0 iff it equals
-    the level exactly. A feature with no source is 0.0 in every row.
+    A feature with a column of its name is read as a number; text that is not a
+    number becomes NULL, and NULLs are kept. Category indicators are derived from
+    the table's category column: 1.0 iff it equals the level exactly. A feature
+    with no source is 0.0 in every row.
     """
     values, present, missing = [], [], []
     cat = _category_column(df, spec)
@@ -179,8 +180,9 @@ def align(df: DataFrame, spec: ForecasterSpec) -> Alignment:
             missing.append(f)
             values.append(F.lit(0.0))
         else:
-            values.append(F.col(src).cast("double"))
-            present.append(F.col(src))
+            value = F.col(src).try_cast("double")
+            values.append(value)
+            present.append(value)
     return Alignment(values, present, sorted(missing))
 
 

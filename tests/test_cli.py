@@ -1,0 +1,44 @@
+import os
+import tempfile
+
+from monthcast.cli import main
+from monthcast.model import Forecaster, ForecasterSpec, fit_regressor, training_frame
+from monthcast.model.forecaster import GBT_PARAMS, model_names
+from monthcast.operators import split as S
+from monthcast.operators.features import feature_table
+from monthcast.sources.csvio import read_csv, write_csv
+
+from golden import panel_rows
+
+
+def _saved_model(spark, folder):
+    panel = spark.createDataFrame(panel_rows(), "category string, period date, sales double")
+    table, fspec = feature_table(panel)
+    labelled, _ = S.label_split(table)
+    levels = S.category_levels(table)
+    matrix, kept = S.model_matrix(labelled, fspec.numeric_features, levels)
+    model = fit_regressor(training_frame(matrix), dict(GBT_PARAMS, maxIter=5))
+    Forecaster(ForecasterSpec(model_names(kept), list(fspec.windows), levels), model).save(f"{folder}/model", spark)
+    return table
+
+
+def test_score_command(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="monthcast-test-")
+    table = _saved_model(spark, folder)
+    write_csv(table.drop("lag_3").limit(10), f"{folder}/input")
+    assert main(["score", "-m", f"{folder}/model", "-i", f"{folder}/input", "-o", f"{folder}/scored"]) == 0
+    out = read_csv(spark, f"{folder}/scored")
+    assert out.columns[0] == "row_index" and out.columns[-1] == "prediction"
+    assert sorted(int(r["row_index"]) for r in out.collect()) == list(range(10))
+    assert main(["score", "-m", f"{folder}/model", "-i", f"{folder}/input", "-o", f"{folder}/plain", "--no-index"]) == 0
+    assert "row_index" not in read_csv(spark, f"{folder}/plain").columns
+
+
+def test_score_exit_codes(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="monthcast-test-")
+    table = _saved_model(spark, folder)
+    write_csv(table.limit(0), f"{folder}/empty")
+    assert main(["score", "-m", f"{folder}/model", "-i", f"{folder}/absent"]) == 2
+    assert main(["score", "-m", f"{folder}/no-model", "-i", f"{folder}/empty"]) == 3
+    assert main(["score", "-m", f"{folder}/model", "-i", f"{folder}/empty"]) == 4
+    assert os.path.isdir(f"{folder}/model")
