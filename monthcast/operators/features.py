@@ -45,9 +45,17 @@ def lag_columns(key: str, value: str = "sales", lags=LAGS):
 
 
 def trailing_mean(key: str, window: int, value: str = "sales"):
-    """Mean of the ``window`` previous rows of the series; NULL unless all exist."""
-    frame = series_window(key).rowsBetween(-window, -1)
-    return F.when(F.count(value).over(frame) == window, F.avg(value).over(frame))
+    """Mean of the ``window`` previous rows of the series; NULL unless all exist.
+
+    Written as (lag 1 + ... + lag w) / w: every value is added in the same fixed
+    order, so the mean is the same bit for bit on any engine or partitioning,
+    and a missing row makes the sum NULL.
+    """
+    w = series_window(key)
+    total = F.lag(value, 1).over(w)
+    for k in range(2, window + 1):
+        total = total + F.lag(value, k).over(w)
+    return total / F.lit(float(window))
 
 
 def with_lags(panel: DataFrame, key: str = "category", value: str = "sales", lags=LAGS) -> DataFrame:

@@ -11,19 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def monthly_panel(
     records: DataFrame,
-    key: str = "category",
+    key: str | None = "category",
     value: str = "sales",
     count_name: str | None = None,
+    as_double: bool = True,
 ) -> DataFrame:
-    """Sum ``value`` per (key, period); optionally count the records as ``count_name``."""
-    aggs = [F.sum(value).alias(value)]
+    """Sum ``value`` per (key, period); optionally count the records as ``count_name``.
+
+    Decimal amounts are summed exactly and, with ``as_double``, the total is
+    returned as a double. ``key=None`` sums over all keys per period.
+    """
+    total = F.sum(value)
+    if as_double and isinstance(records.schema[value].dataType, T.DecimalType):
+        total = total.cast("double")
+    aggs = [total.alias(value)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
-    return records.groupBy(key, "period").agg(*aggs)
+    keys = ["period"] if key is None else [key, "period"]
+    return records.groupBy(*keys).agg(*aggs)
 
 
 def overall_monthly(panel: DataFrame, value: str = "sales") -> DataFrame:

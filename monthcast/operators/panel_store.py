@@ -10,7 +10,8 @@ sees. A reader takes every month from the latest commit that contains it.
 Two merge modes:
 
 * ``add``: incoming rows are increments (new raw rows summed per key); stored
-  values and increments are added.
+  values and increments are added. Sales are stored as exact decimal sums, so
+  any sequence of merges gives the same totals as one pass over all rows.
 * ``replace``: incoming rows are running totals (a streaming aggregation's
   update output); they replace the stored values of their keys, so replaying a
   batch after a failure writes the same result again.
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthcast.functions.parsing import timestamp_ntz_literal
+from monthcast.operators.records import EXACT_AMOUNT
 from monthcast.session import checkpointed
 
 STORED_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),
         T.StructField("period", T.DateType()),
-        T.StructField("sales", T.DoubleType()),
+        T.StructField("sales", T.DecimalType(38, 10)),
         T.StructField("n_rows", T.LongType()),
         T.StructField("merged_through", T.TimestampNTZType()),
         T.StructField("commit", T.LongType()),
@@ -89,14 +91,22 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(*paths)
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The current panel: (category, period, sales, n_rows), each month from its latest commit."""
+def _current(spark: SparkSession, path: str) -> DataFrame:
+    """The current panel with exact (decimal) sales, each month from its latest commit."""
     stored = read_store(spark, path)
     # One row per calendar month: bounded by the calendar, safe to broadcast.
     latest = F.broadcast(stored.groupBy("period").agg(F.max("commit").alias("_latest")))
     return stored.join(latest, "period").where(F.col("commit") == F.col("_latest")).select(*PANEL_COLUMNS)
 
 
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The current panel: (category, period, sales, n_rows), each month from its latest commit.
+
+    Sales are kept as exact decimal sums in the store and returned as doubles.
+    """
+    return _current(spark, path).withColumn("sales", F.col("sales").cast("double"))
+
+
 def merged_through(spark: SparkSession, path: str):
     """The latest load position recorded by any complete commit, or None."""
     row = read_store(spark, path).agg(F.max("merged_through").alias("m")).first()
@@ -113,7 +123,11 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
         raise ValueError("mode must be 'add' or 'replace'")
     # The incoming rows are aggregates (one per key and month): materialise them
     # once, so the raw rows behind them are not read a second time for the write.
-    incoming = checkpointed(incoming.select("category", "period", "sales", F.col("n_rows").cast("bigint").alias("n_rows")))
+    incoming = checkpointed(
+        incoming.select(
+            "category", "period", F.col("sales").cast(EXACT_AMOUNT).alias("sales"), F.col("n_rows").cast("bigint").alias("n_rows")
+        )
+    )
     touched = [r["period"] for r in incoming.select("period").distinct().collect()]
     if not touched:
         return 0
@@ -122,7 +136,7 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
     if not complete:
         merged = incoming
     else:
-        current = read_panel(spark, path)
+        current = _current(spark, path)
         stored = current.where(F.col("period").isin(touched))
         if mode == "add":
             merged = (

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from monthcast.functions.parsing import (
     date_from_parts,
     date_parts,
+    is_number_text,
     lenient_date,
     month_period,
     parse_number,
@@ -28,19 +29,30 @@ MISSING_CATEGORY = "nan"
 
 # How the date column is read.
 DATE_LAYOUTS = ("auto", "year_month", "strict_year_month", "lenient")
+# Exact type for amounts that are summed: sums of decimals do not depend on the
+# order rows are added in, so totals are the same for any partitioning and an
+# incremental merge equals a full recomputation.
+EXACT_AMOUNT = "decimal(38,10)"
 
 
 def category_value(df: DataFrame, column: str, missing: str = MISSING_CATEGORY) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(missing))
 
 
-def amount_value(df: DataFrame, column: str) -> Column:
-    """A number from the amount column: text must be a plain number; NaN counts as missing."""
+def amount_value(df: DataFrame, column: str, exact: bool = False) -> Column:
+    """A number from the amount column: text must be a plain number; NaN counts as missing.
+
+    With ``exact``, text and fractional numbers are read as ``decimal(38,10)``.
+    """
     dtype = df.schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, T.StringType):
+        if exact:
+            return F.when(is_number_text(c), c.try_cast(EXACT_AMOUNT))
         v = parse_number(c)
         return F.when(~F.isnan(v), v)
+    if exact and isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(~F.isnan(c), c.try_cast(EXACT_AMOUNT))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return F.when(~F.isnan(c), c)
     if isinstance(dtype, T.NumericType):
@@ -108,11 +120,13 @@ def sales_records(
     keep: tuple[str, ...] = (),
     amount_name: str = "sales",
     category_name: str = "category",
+    exact: bool = False,
 ) -> DataFrame:
     """(keep..., category, period, amount) for every row with a readable amount and date.
 
     Free-form dates are read in two projections: the first splits each value
-    once into its parts, the second builds the date from them.
+    once into its parts, the second builds the date from them. With ``exact`` the
+    amount is a decimal, for sums (see EXACT_AMOUNT).
     """
     parts = None
     if layout in ("lenient", "auto") and isinstance(df.schema[roles.date].dataType, T.StringType):
@@ -122,6 +136,6 @@ def sales_records(
         *[F.col(k) for k in keep],
         category_value(df, roles.category, missing_category).alias(category_name),
         period_value(df, roles.date, layout, day_first, allow_time, parts).alias("period"),
-        amount_value(df, roles.sales).alias(amount_name),
+        amount_value(df, roles.sales, exact).alias(amount_name),
     )
     return keep_complete(out, [amount_name, "period"])

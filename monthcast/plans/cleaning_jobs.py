@@ -86,7 +86,8 @@ def clean_store_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 _LEDGER_RECORDS_CTE = f"""records AS (
   SELECT * FROM (
-    SELECT EntryID, coalesce(Cat, 'nan') AS category, {Q.lenient_date('PostedOn', allow_time=False)} AS posted, {Q.number('Units')} AS units
+    SELECT EntryID, coalesce(Cat, 'nan') AS category, {Q.lenient_date('PostedOn', allow_time=False)} AS posted, {Q.number('Units')} AS units,
+           {Q.number_dec('Units')} AS units_dec
     FROM store_ledger) r
   WHERE posted IS NOT NULL AND units IS NOT NULL)"""
 
@@ -99,7 +100,7 @@ def ledger_monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LEDGER_PANEL_CTE = """lpanel AS (
-  SELECT category, CAST(date_trunc('month', posted) AS DATE) AS period, sum(units) AS units, count(*) AS n_rows
+  SELECT category, CAST(date_trunc('month', posted) AS DATE) AS period, CAST(sum(units_dec) AS DOUBLE) AS units, count(*) AS n_rows
   FROM records GROUP BY ALL)"""
 
 LEDGER_MONTHLY_UNITS_SQL = Q.with_ctes(_LEDGER_RECORDS_CTE, _LEDGER_PANEL_CTE) + "SELECT category, period, units, n_rows FROM lpanel"

@@ -17,16 +17,18 @@ from monthcast.sources.roles import resolve_roles
 from monthcast.sources.tables import order_lines, store_ledger
 
 
-def order_line_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), layout: str = "year_month", **explicit) -> DataFrame:
-    """Cleaned order lines: keep..., category, period, sales."""
+def order_line_records(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), layout: str = "year_month", exact: bool = False, **explicit
+) -> DataFrame:
+    """Cleaned order lines: keep..., category, period, sales (a decimal with ``exact``, for sums)."""
     df = order_lines(spark, data_dir)
     roles = resolve_roles(df, **explicit)
-    return sales_records(df, roles, layout=layout, keep=keep)
+    return sales_records(df, roles, layout=layout, keep=keep, exact=exact)
 
 
 def category_panel(spark: SparkSession, data_dir: str, count_name: str | None = None) -> DataFrame:
     """category, period, sales (and a row count) from the order lines."""
-    return monthly_panel(order_line_records(spark, data_dir), "category", "sales", count_name)
+    return monthly_panel(order_line_records(spark, data_dir, exact=True), "category", "sales", count_name)
 
 
 def category_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpec]:
@@ -36,7 +38,7 @@ def category_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fe
     return checkpointed(table), spec
 
 
-def ledger_records(spark: SparkSession, data_dir: str, day_first: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def ledger_records(spark: SparkSession, data_dir: str, day_first: bool = False, keep: tuple[str, ...] = (), exact: bool = True) -> DataFrame:
     """Cleaned store ledger: keep..., category, period (month of the posting), units.
 
     Roles are resolved as for any raw table: category and amount by alias, the
@@ -44,4 +46,4 @@ def ledger_records(spark: SparkSession, data_dir: str, day_first: bool = False,
     """
     df = store_ledger(spark, data_dir)
     roles = resolve_roles(df)
-    return sales_records(df, roles, layout="lenient", day_first=day_first, allow_time=False, keep=keep, amount_name="units")
+    return sales_records(df, roles, layout="lenient", day_first=day_first, allow_time=False, keep=keep, amount_name="units", exact=exact)

@@ -28,8 +28,8 @@ DEFAULT_CUTOFF = datetime(2019, 7, 1, 0, 0, 0)
 
 
 def _increment(raw: DataFrame) -> DataFrame:
-    records = sales_records(raw, resolve_roles(raw), layout="year_month")
-    return monthly_panel(records, "category", "sales", "n_rows")
+    records = sales_records(raw, resolve_roles(raw), layout="year_month", exact=True)
+    return monthly_panel(records, "category", "sales", "n_rows", as_double=False)
 
 
 def merge_loaded_rows(spark: SparkSession, raw: DataFrame, panel_path: str, until=None) -> int:

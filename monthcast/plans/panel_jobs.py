@@ -35,10 +35,10 @@ MONTHLY_SALES_BY_CATEGORY_SQL = _BASE + "SELECT category, period, sales FROM pan
 
 def overall_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cleaned sales per month over all categories ('nan' included)."""
-    return P.overall_monthly(category_panel(spark, data_dir))
+    return P.monthly_panel(order_line_records(spark, data_dir, exact=True), None, "sales")
 
 
-OVERALL_MONTHLY_SALES_SQL = _BASE + "SELECT period, sum(sales) AS sales FROM panel GROUP BY period"
+OVERALL_MONTHLY_SALES_SQL = _BASE + "SELECT period, CAST(sum(sales_dec) AS DOUBLE) AS sales FROM records GROUP BY period"
 
 
 def series_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +86,8 @@ def trailing_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trailing_means(category_panel(spark, data_dir), "category", (3, 6))
 
 
-TRAILING_MEANS_SQL = _BASE + """SELECT category, period, sales,
-  CASE WHEN count(sales) OVER w3 = 3 THEN avg(sales) OVER w3 END AS roll_3,
-  CASE WHEN count(sales) OVER w6 = 6 THEN avg(sales) OVER w6 END AS roll_6
-FROM panel WINDOW
-  w3 AS (PARTITION BY category ORDER BY period ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
-  w6 AS (PARTITION BY category ORDER BY period ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)"""
+TRAILING_MEANS_SQL = _BASE + f"""SELECT category, period, sales, {Q.trailing_mean_sql(3)} AS roll_3, {Q.trailing_mean_sql(6)} AS roll_6
+FROM panel WINDOW w AS (PARTITION BY category ORDER BY period)"""
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,23 +126,23 @@ def segment_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     once the Category column is left out."""
     df = order_lines(spark, data_dir).drop("Category")
     roles = resolve_roles(df)
-    records = sales_records(df, roles, layout="year_month", category_name="segment")
+    records = sales_records(df, roles, layout="year_month", category_name="segment", exact=True)
     return P.monthly_panel(records, "segment", "sales")
 
 
-SEGMENT_MONTHLY_SALES_SQL = f"""SELECT coalesce(Segment, 'nan') AS segment, {Q.year_month('YearMonth')} AS period, sum({Q.number('Sales')}) AS sales
+SEGMENT_MONTHLY_SALES_SQL = f"""SELECT coalesce(Segment, 'nan') AS segment, {Q.year_month('YearMonth')} AS period, CAST(sum({Q.number_dec('Sales')}) AS DOUBLE) AS sales
 FROM order_lines WHERE {Q.number('Sales')} IS NOT NULL AND {Q.year_month('YearMonth')} IS NOT NULL
 GROUP BY ALL"""
 
 
 def monthly_sales_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly category sales with the month taken from the free-form OrderDate text."""
-    records = order_line_records(spark, data_dir, layout="lenient", date="OrderDate")
+    records = order_line_records(spark, data_dir, layout="lenient", exact=True, date="OrderDate")
     return P.monthly_panel(records, "category", "sales")
 
 
-MONTHLY_SALES_BY_ORDER_DATE_SQL = f"""SELECT category, period, sum(sales) AS sales FROM (
-  SELECT coalesce(Category, 'nan') AS category, CAST(date_trunc('month', {Q.lenient_date('OrderDate')}) AS DATE) AS period, {Q.number('Sales')} AS sales
+MONTHLY_SALES_BY_ORDER_DATE_SQL = f"""SELECT category, period, CAST(sum(sales) AS DOUBLE) AS sales FROM (
+  SELECT coalesce(Category, 'nan') AS category, CAST(date_trunc('month', {Q.lenient_date('OrderDate')}) AS DATE) AS period, {Q.number_dec('Sales')} AS sales
   FROM order_lines) r
 WHERE sales IS NOT NULL AND period IS NOT NULL GROUP BY category, period"""
 
@@ -183,7 +179,7 @@ FEATURE_TABLE_SQL = _FEAT + "SELECT * FROM feat"
 
 def product_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same features per product: many short, gappy series and one very large one."""
-    records = order_line_records(spark, data_dir, keep=("ProductID",))
+    records = order_line_records(spark, data_dir, keep=("ProductID",), exact=True)
     panel = checkpointed(P.monthly_panel(records.withColumnRenamed("ProductID", "product_id"), "product_id", "sales"))
     table, _ = feature_table(panel, "product_id")
     return table
@@ -191,7 +187,7 @@ def product_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_FEATURE_TABLE_SQL = Q.with_ctes(
     Q.order_line_records_cte(", ProductID AS product_id"),
-    "ppanel AS (SELECT product_id, period, sum(sales) AS sales FROM records GROUP BY product_id, period)",
+    "ppanel AS (SELECT product_id, period, CAST(sum(sales_dec) AS DOUBLE) AS sales FROM records GROUP BY product_id, period)",
     Q.features_cte("ppanel", "product_id"),
 ) + "SELECT * FROM feat"
 

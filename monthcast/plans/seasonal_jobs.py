@@ -21,12 +21,16 @@ from monthcast.sources.roles import resolve_roles
 from monthcast.sources.tables import order_lines
 
 
-def strict_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("RowID",), drop_null_category: bool = False) -> DataFrame:
-    """Order lines with readable sales and a strictly parsed YearMonth, plus the month number."""
+def strict_records(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("RowID",), drop_null_category: bool = False, exact: bool = False
+) -> DataFrame:
+    """Order lines with readable sales and a strictly parsed YearMonth, plus the month number.
+
+    With ``exact`` the sales are decimals, for totals."""
     df = order_lines(spark, data_dir)
     if drop_null_category:
         df = df.where(F.col("Category").isNotNull())
-    records = sales_records(df, resolve_roles(df), layout="strict_year_month", keep=keep)
+    records = sales_records(df, resolve_roles(df), layout="strict_year_month", keep=keep, exact=exact)
     return records.withColumn("month", F.month("period"))
 
 
@@ -37,7 +41,7 @@ _STRICT_RECORDS_SQL = f"""WITH checked AS (
   FROM order_lines),
 vals AS (
   SELECT RowID, Category AS category, period, CAST(month(period) AS INTEGER) AS month,
-         CAST(year(period) AS INTEGER) AS year, {Q.number('Sales')} AS sales
+         CAST(year(period) AS INTEGER) AS year, {Q.number('Sales')} AS sales, {Q.number_dec('Sales')} AS sales_dec
   FROM checked WHERE period IS NOT NULL AND {Q.number('Sales')} IS NOT NULL)
 """
 
@@ -46,19 +50,19 @@ _MONTH_NAME_SQL = "strftime(period, '%b')"
 
 def seasonal_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per year and calendar month, ordered by year then month number."""
-    return seasonal.totals_by_year(strict_records(spark, data_dir, keep=()))
+    return seasonal.totals_by_year(strict_records(spark, data_dir, keep=(), exact=True))
 
 
-SEASONAL_TOTALS_BY_YEAR_SQL = _STRICT_RECORDS_SQL + f"""SELECT year, month, {_MONTH_NAME_SQL} AS month_name, sum(sales) AS sales
+SEASONAL_TOTALS_BY_YEAR_SQL = _STRICT_RECORDS_SQL + f"""SELECT year, month, {_MONTH_NAME_SQL} AS month_name, CAST(sum(sales_dec) AS DOUBLE) AS sales
 FROM vals GROUP BY year, month, month_name ORDER BY year, month"""
 
 
 def seasonal_totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per category and calendar month, all years together (NULL categories left out)."""
-    return seasonal.totals_by_key(strict_records(spark, data_dir, keep=(), drop_null_category=True), "category")
+    return seasonal.totals_by_key(strict_records(spark, data_dir, keep=(), drop_null_category=True, exact=True), "category")
 
 
-SEASONAL_TOTALS_BY_CATEGORY_SQL = _STRICT_RECORDS_SQL + f"""SELECT category, month, {_MONTH_NAME_SQL} AS month_name, sum(sales) AS sales
+SEASONAL_TOTALS_BY_CATEGORY_SQL = _STRICT_RECORDS_SQL + f"""SELECT category, month, {_MONTH_NAME_SQL} AS month_name, CAST(sum(sales_dec) AS DOUBLE) AS sales
 FROM vals WHERE category IS NOT NULL GROUP BY category, month, month_name ORDER BY category, month"""
 
 

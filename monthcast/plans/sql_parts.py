@@ -15,6 +15,17 @@ def number(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, '{NUMBER_RE}') THEN TRY_CAST({col} AS DOUBLE) END"
 
 
+def number_dec(col: str) -> str:
+    """The amount as an exact decimal, for sums that do not depend on row order."""
+    return f"CASE WHEN regexp_full_match({col}, '{NUMBER_RE}') THEN TRY_CAST({col} AS DECIMAL(38,10)) END"
+
+
+def trailing_mean_sql(w: int, value: str = "sales", window: str = "w") -> str:
+    """(lag 1 + ... + lag w) / w over a named window, the same expression the Spark jobs use."""
+    total = " + ".join(f"lag({value}, {k}) OVER {window}" for k in range(1, w + 1))
+    return f"(({total}) / {float(w)})"
+
+
 def number_ok(col: str) -> str:
     return f"coalesce(regexp_full_match({col}, '{NUMBER_RE}'), false)"
 
@@ -63,14 +74,14 @@ def order_line_records_cte(extra: str = "") -> str:
     return f"""records AS (
   SELECT * FROM (
     SELECT RowID, coalesce(Category, 'nan') AS category, {year_month('YearMonth')} AS period,
-           {number('Sales')} AS sales, LoadedAt{extra}
+           {number('Sales')} AS sales, {number_dec('Sales')} AS sales_dec, LoadedAt{extra}
     FROM order_lines) r
   WHERE sales IS NOT NULL AND period IS NOT NULL
 )"""
 
 
 PANEL_CTE = """panel AS (
-  SELECT category, period, sum(sales) AS sales, count(*) AS n_rows FROM records GROUP BY category, period
+  SELECT category, period, CAST(sum(sales_dec) AS DOUBLE) AS sales, count(*) AS n_rows FROM records GROUP BY category, period
 )"""
 
 
@@ -78,8 +89,7 @@ def features_cte(panel: str = "panel", key: str = "category", value: str = "sale
     """CTEs ``win`` (chosen windows) and ``feat`` (feature table) over a panel CTE."""
 
     def roll(w: int) -> str:
-        frame = f"(PARTITION BY {key} ORDER BY period ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING)"
-        return f"CASE WHEN count({value}) OVER {frame} = {w} THEN avg({value}) OVER {frame} END AS r{w}"
+        return f"{trailing_mean_sql(w, value, f'(PARTITION BY {key} ORDER BY period)')} AS r{w}"
 
     return f"""lens AS (SELECT min(c) AS n FROM (SELECT {key}, count(*) AS c FROM {panel} GROUP BY {key})),
 win AS (SELECT n, (3 <= greatest(2, n - 1)) AS use3, (6 <= greatest(2, n - 1)) AS use6,

@@ -26,8 +26,8 @@ from monthcast.sources.tables import ORDER_LINES_SCHEMA
 
 
 def panel_updates(stream: DataFrame) -> DataFrame:
-    """Running (category, period, sales, n_rows) totals of a stream of raw order lines."""
-    records = sales_records(stream, resolve_roles(stream), layout="year_month")
+    """Running (category, period, sales, n_rows) totals of a stream of raw order lines (exact decimal sums)."""
+    records = sales_records(stream, resolve_roles(stream), layout="year_month", exact=True)
     return records.groupBy("category", "period").agg(
         F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("n_rows")
     )
