@@ -21,7 +21,8 @@ def _whole_panel(spark, folder):
 def test_upsert_equals_whole_table_and_rerun_changes_nothing(spark, sf_small):
     out = tempfile.mkdtemp(prefix="monthcast-test-")
     got = monthly_panel_upsert(spark, sf_small, out_dir=out)
-    assert_same_rows(spark_rows(got), spark_rows(_whole_panel(spark, sf_small)))
+    # sums are exact, so the merged panel equals one pass over the table bit for bit
+    assert sorted(spark_rows(got)) == sorted(spark_rows(_whole_panel(spark, sf_small)))
     before = spark_rows(got)
     assert merge_loaded_rows(spark, order_lines(spark, sf_small), f"{out}/panel") == 0
     assert_same_rows(spark_rows(panel_store.read_panel(spark, f"{out}/panel")), before)
@@ -66,7 +67,7 @@ def test_stream_survives_a_restart(spark, sf_small):
     run_until_caught_up(spark, landing, panel, ckpt)
     # a third start finds no new file and must change nothing
     run_until_caught_up(spark, landing, panel, ckpt)
-    assert_same_rows(spark_rows(panel_store.read_panel(spark, panel)), spark_rows(_whole_panel(spark, sf_small)))
+    assert sorted(spark_rows(panel_store.read_panel(spark, panel))) == sorted(spark_rows(_whole_panel(spark, sf_small)))
 
 
 def test_ntz_literal_ignores_time_zones(spark):
