@@ -37,7 +37,11 @@ def monthly_panel(
 
 
 def overall_monthly(panel: DataFrame, value: str = "sales") -> DataFrame:
-    """Total of all series per period."""
+    """Total of all series per period, from an existing panel.
+
+    Adds the panel's (double) totals; for an exact total from raw records use
+    ``monthly_panel(records, None)``.
+    """
     return panel.groupBy("period").agg(F.sum(value).alias(value))
 
 
