@@ -256,7 +256,7 @@ NAIVE_BASELINE_RMSE_SQL = _SPLIT + """, longf AS (
   SELECT 'lag_1' AS forecaster, category, sales, lag_1 AS f FROM labelled WHERE split = 'test'
   UNION ALL SELECT 'roll_3', category, sales, roll_3 FROM labelled, win WHERE split = 'test' AND use3
   UNION ALL SELECT 'roll_6', category, sales, roll_6 FROM labelled, win WHERE split = 'test' AND use6)
-SELECT forecaster, category, count(*) AS n_rows, sqrt(avg((sales - f) * (sales - f))) AS rmse
+SELECT forecaster, category, count(*) AS n_rows, sqrt(list_sum(list_sort(list((sales - f) * (sales - f)))) / count(*)) AS rmse
 FROM longf WHERE f IS NOT NULL GROUP BY GROUPING SETS ((forecaster, category), (forecaster))"""
 
 

@@ -71,9 +71,22 @@ def monthly_sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.box_stats(strict_records(spark, data_dir, keep=()), ["month"])
 
 
-_BOX_SQL = """, q AS (
-  SELECT {keys}, count(*) AS n, quantile_cont(sales, 0.25) AS q1, quantile_cont(sales, 0.5) AS median,
-         quantile_cont(sales, 0.75) AS q3 FROM vals {where} GROUP BY {keys}),
+def _quartile_sql(p: float, i: int) -> str:
+    """Linear interpolation between the order statistics at floor and ceil of (n - 1) * p."""
+    h = f"((n - 1) * CAST({p} AS DOUBLE))"
+    return (
+        f"max(sales) FILTER (WHERE r = floor({h})) + ({h} - floor({h})) * "
+        f"(max(sales) FILTER (WHERE r = ceil({h})) - max(sales) FILTER (WHERE r = floor({h})))"
+    )
+
+
+_BOX_SQL = """, ranked AS (
+  SELECT {keys}, sales, row_number() OVER (PARTITION BY {keys} ORDER BY sales) - 1 AS r,
+         count(*) OVER (PARTITION BY {keys}) AS n FROM vals {where}),
+q AS (
+  SELECT {keys}, n, """ + ", ".join(
+    f"{_quartile_sql(p, i)} AS {name}" for i, (p, name) in enumerate(((0.25, "q1"), (0.5, "median"), (0.75, "q3")))
+) + """ FROM ranked GROUP BY {keys}, n),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q),
 w AS (
   SELECT {fkeys}, least(any_value(f.q1), min(v.sales) FILTER (WHERE v.sales >= f.lf)) AS whisker_low,
