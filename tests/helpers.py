@@ -13,8 +13,7 @@ def norm(v):
 
 
 def _close(x, y) -> bool:
-    if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    """Exact equality: sums are exact decimals and every float is computed the same way."""
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
     return x == y
@@ -25,7 +24,7 @@ def _key(row):
 
 
 def assert_same_rows(spark_rows, duck_rows, columns=None):
-    """Multiset equality of rows, doubles compared with a relative tolerance."""
+    """Multiset equality of rows, doubles compared exactly."""
     a = sorted((tuple(norm(x) for x in r) for r in spark_rows), key=_key)
     b = sorted((tuple(norm(x) for x in r) for r in duck_rows), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)}, SQL {len(b)}"
