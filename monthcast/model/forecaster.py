@@ -37,9 +37,11 @@ GBT_PARAMS = dict(
 )
 
 INDICATOR_PREFIX = "Category_"
-# Rows per partition of the training frame; the partition count is fixed by the
-# data size, so a given table always trains the same model.
-TRAIN_ROWS_PER_PARTITION = 200_000
+# Rows per partition of the training frame. The partition count is fixed by the
+# data size, so a given table always trains the same model; a category table (one
+# row per category and month) stays in one partition, while a product table with
+# hundreds of thousands of rows spreads each tree level over several tasks.
+TRAIN_ROWS_PER_PARTITION = 50_000
 
 
 class ModelLoadError(RuntimeError):
