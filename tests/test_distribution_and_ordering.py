@@ -74,3 +74,13 @@ def test_row_index_with_one_range_and_empty_input(spark):
     assert [r["row_index"] for r in with_row_index(df, "id", ranges=1).orderBy("id").collect()] == [0, 1, 2]
     empty = spark.createDataFrame([], "id long")
     assert with_row_index(empty, "id", ranges=4).count() == 0
+
+
+def test_row_index_with_repeated_and_null_keys(spark):
+    rows = [(k,) for k in [5, 5, 5, 1, None, 3, 3, None, 9]]
+    df = spark.createDataFrame(rows, "id long").repartition(3)
+    got = with_row_index(df, "id", ranges=4).collect()
+    assert sorted(r["row_index"] for r in got) == list(range(len(rows)))
+    by_key = sorted((r["row_index"], r["id"]) for r in got)
+    keys = [k for _, k in by_key]
+    assert keys == [None, None, 1, 3, 3, 5, 5, 5, 9]
