@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import packing, secret_scan
+from monthcast.llm import packing, secret_scan, simhash, substring_dedup
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -39,3 +39,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("findings", lambda f: f["kind"].isin(*basic))), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, radius=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of the words that stay."""
+    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window=50, keep_spacing=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
