@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import packing, secret_scan, simhash, substring_dedup
+from monthcast.llm import packing, secret_scan, simhash, substring_dedup, word_bpe
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -52,3 +52,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), window=50, keep_spacing=False)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests of its ids and of the decoded text."""
+    vocabulary = _tokenizer("word_bpe_49k.json")
+    both = word_bpe.decode(word_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
