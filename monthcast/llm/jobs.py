@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import packing, secret_scan, simhash, substring_dedup, word_bpe
+from monthcast.llm import packing, secret_scan, simhash, substring_dedup, toxicity, word_bpe
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -60,3 +60,19 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     both = word_bpe.decode(word_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.TextCnn:
+    """Trained on the labelled documents but those held out: a quarter, by a checksum of the id."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out())
+    return toxicity.fit(read_table(spark, data_dir, "documents").join(labels, "doc_id"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, and whether its label was held out of training."""
+    scored = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

@@ -59,13 +59,14 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
             start = stop
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold_case: bool = False, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, in order.
 
     A word is a run of bytes other than space and 09-0D. Returns the 64-bit hashes, each word's
     first byte and end within its text, and where each text's words begin (one more entry than texts).
     A word's hash is a polynomial in its bytes, taken from running sums over the whole slice.
-    ``fold_case`` treats A-Z as a-z.
+    ``fold_case`` treats A-Z as a-z. With ``heads``, the hashes have a further row for each of these
+    lengths, of the words' first so many bytes.
     """
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -73,7 +74,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     offsets = offsets - offsets[0]
     if not len(data):
         none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, np.zeros(len(texts) + 1, np.int64)
+        return np.zeros((1 + len(heads), 0) if heads else 0, np.uint64), none, none, np.zeros(len(texts) + 1, np.int64)
     inside = ~_SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -84,7 +85,10 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data] * powers(BASE, len(data)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * inverse_powers(BASE, len(data))[starts])
+    back = inverse_powers(BASE, len(data))[starts]
+    hashes = mixed((sums[ends] - sums[starts]) * back)
+    if heads:
+        hashes = np.stack([hashes, *(mixed((sums[np.minimum(starts + n, ends)] - sums[starts]) * back + np.uint64(n)) for n in heads)])
     first = np.searchsorted(starts, offsets)
     shift = np.repeat(offsets[:-1], np.diff(first))
     return hashes, starts - shift, ends - shift, first
