@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import packing, secret_scan, simhash, substring_dedup, toxicity, word_bpe
+from monthcast.llm import packing, personal_data, secret_scan, simhash, substring_dedup, toxicity, word_bpe
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -76,3 +76,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, and whether its label was held out of training."""
     scored = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of what the patterns found, and all spans."""
+    found = personal_data.find(read_table(spark, data_dir, "documents"))
+    basic = tuple(personal_data.PATTERNS)
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, basic), F.sha2(listed(F.filter("findings", lambda f: f["kind"].isin(*basic))), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
