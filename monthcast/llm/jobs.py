@@ -64,8 +64,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.TextCnn:
     """Trained on the labelled documents but those held out: a quarter, by a checksum of the id."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out())
-    return toxicity.fit(read_table(spark, data_dir, "documents").join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~_held_out()))
 
 
 def _held_out() -> Column:

@@ -95,8 +95,9 @@ class TextCnn:
         return sigmoid(self.pooled(Words.of(texts)) @ self.output + self.bias).astype(float)
 
 
-def _leaning(documents: list[np.ndarray], toxic: np.ndarray, weight: float = 20.0) -> np.ndarray:
+def _leaning(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """How far each hashed row's log odds of a toxic document lie above the average, drawn to 0 where seldom seen."""
+    weight = np.clip(toxic.sum() / 4, 3, 20)  # with few toxic documents, a stronger pull would hide everything
     with_it, in_toxic = np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)
     for rows, label in zip(documents, toxic):
         own = np.unique(rows)
@@ -190,18 +191,20 @@ def _calibrate(net: TextCnn, texts: list[str], toxic: np.ndarray, langs: list[st
         net.thresholds[lang] = float(np.clip(best[np.abs(best - THRESHOLD).argmin()], 0.1, 0.9))
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> TextCnn:
-    """Train on a bounded sample of rows with text, toxic (0 or 1), lang and doc_id.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextCnn:
+    """Train on a bounded sample of ``docs`` (doc_id, text, lang) with ``labels`` (doc_id, toxic: 0 or 1).
 
-    Takes at most ``sample`` rows of each class, chosen by a hash of doc_id; a quarter of them only
+    Takes at most ``sample`` labels of each class, chosen by a hash of doc_id; a quarter of them only
     calibrates. Rows without a label or text are left out. Language serves the thresholds alone.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
+    labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    first = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
+    # At most 2 * sample ids: broadcast, so that no text is shuffled.
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text", "lang").join(F.broadcast(first[0].unionByName(first[1])), "doc_id")
+    chosen = sorted(texts.collect(), key=lambda r: (r["toxic"], r["doc_id"], r["text"]))
+    if len({r["toxic"] for r in chosen}) < 2:
         raise ValueError("training needs labelled texts of both classes")
-    keep = F.xxhash64("doc_id")
-    chosen = [r for label in (0, 1) for r in rows.where(F.col("toxic") == label).orderBy(keep, "doc_id").limit(sample).select("text", "toxic", "lang").collect()]
     toxic = np.array([r["toxic"] for r in chosen], np.float32)
     apart = np.arange(len(chosen)) % 4 == 3
     if len({*toxic[apart]}) < 2 or len({*toxic[~apart]}) < 2:
