@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.spans import located, running
+from monthcast.llm.spans import located
 from monthcast.session import checkpointed
 
 #: In the order in which findings with the same start are listed.
@@ -107,17 +107,3 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     added = added.groupBy("row").agg(F.collect_list(F.struct(F.col("from").alias("start"), F.lit(len(PATTERNS)).alias("order"), F.col("to").alias("end"), kind.alias("kind"), F.col("term").alias("value"))).alias("added"))
     every = F.when(F.col("added").isNull(), F.col("findings")).otherwise(F.sort_array(F.concat("findings", "added")))
     return marked.join(added, "row", "left").select("doc_id", F.transform(every, lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), f["kind"].alias("kind"), f["value"].alias("value"))).alias("findings"))
-
-
-def sanitised(text: Column, findings: Column) -> Column:
-    """The text with each finding replaced by its kind in brackets, or nothing where its kind is remove.
-
-    Of findings that overlap, the first stands for all.
-    """
-    pieces = running(
-        findings,
-        lambda at, f: (F.greatest(at, f["end"]), F.when(f["start"] >= at, F.concat(F.substring(text, (at + 1).cast("int"), (f["start"] - at).cast("int")), F.when(f["kind"] == "remove", "").otherwise(F.concat(F.lit("["), f["kind"], F.lit("]"))))).otherwise("")),
-        "string",
-    )
-    rest = F.greatest(F.lit(0).cast("long"), F.coalesce(F.array_max(F.transform(findings, lambda f: f["end"])), F.lit(0).cast("long")))
-    return F.concat(F.array_join(pieces, ""), F.substring(text, (rest + 1).cast("int"), F.length(text)))

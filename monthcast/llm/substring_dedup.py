@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthcast.llm.text import BASE, slices, window_hashes, word_hashes
 from monthcast.session import checkpointed
@@ -112,8 +113,8 @@ def _cut(window: int, keep_spacing: bool):
                         del words[a:b]
                     kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), pa.array(kept, pa.large_binary()).cast(pa.large_string()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(intervals, interval)],
-                names=["doc_id", "row", "kept", "n_words", "removed"],
+                [batch.column("doc_id"), batch.column("rest"), pa.array(kept, pa.large_binary()).cast(pa.large_string()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(intervals, interval)],
+                names=["doc_id", "rest", "kept", "n_words", "removed"],
             )
 
     return run
@@ -130,21 +131,22 @@ def _earlier(first: Column, doc_id: Column) -> Column:
     return (first < doc_id) | (doc_id.isNull() & first.isNotNull())
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, keep_spacing: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, keep_spacing: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut every word covered by a window of words that also starts in a document with a smaller id.
 
     Windows are judged on the input, not on what is left of it. Returns doc_id, kept (the text that
     stays; without ``keep_spacing`` its words joined by one space), n_words and removed (word
     intervals, end exclusive) for each row. Null texts are empty. A null id counts as larger than
-    all others. Rows with one id aren't repeats of each other. Other columns are ignored.
+    all others. Rows with one id aren't repeats of each other. The ``keep`` columns come back in a struct,
+    rest; others are ignored.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.struct(F.lit(0).alias("_"), *keep).alias("rest"))
     kind = source.schema["doc_id"].dataType.simpleString()
     rows = source.withColumn("row", F.xxhash64("doc_id", "text"))
 
-    profiles = checkpointed(rows.mapInArrow(_profiles(window), f"doc_id {kind}, row long, words binary, n_words long, anchors array<long>").where(F.col("n_words") >= window))
+    profiles = checkpointed(rows.drop("rest").mapInArrow(_profiles(window), f"doc_id {kind}, row long, words binary, n_words long, anchors array<long>").where(F.col("n_words") >= window))
     firsts = profiles.groupBy("words").agg(F.min("doc_id").alias("first"))
     known = profiles.join(firsts, "words").withColumn("copy", _earlier(F.col("first"), F.col("doc_id")))
 
@@ -159,11 +161,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = known.where("copy").select("row", "doc_id", F.array().cast("array<int>").alias("starts"), "copy").distinct()
 
     cut = _matched(rows, starts.unionByName(copies), "left", "starts", "copy")
-    return cut.mapInArrow(_cut(window, keep_spacing), f"doc_id {kind}, row long, kept string, n_words long, removed array<struct<start:long,end:long>>").drop("row")
+    result = T.StructType([source.schema["doc_id"], source.schema["rest"]]).add("kept", "string").add("n_words", "long").add("removed", T.DataType.fromDDL("array<struct<start:long,end:long>>"))
+    done = cut.mapInArrow(_cut(window, keep_spacing), result)
+    return done.withColumn("rest", F.col("rest").dropFields("_")) if keep else done.drop("rest")
 
 
 def _matched(rows: DataFrame, marks: DataFrame, how: str, *columns: str) -> DataFrame:
-    """Each row with its marks; rows are told apart by id and a hash of id and text."""
+    """Each row with its marks; rows are told apart by id and a hash of id and text.
+
+    Always selects the same columns of ``rows``, so that Spark shuffles the texts once for all calls.
+    """
     marks = marks.withColumnsRenamed({"row": "marked_row", "doc_id": "marked_id"})
     same = (rows["row"] == marks["marked_row"]) & rows["doc_id"].eqNullSafe(marks["marked_id"])
-    return rows.join(marks, same, how).select("doc_id", "row", "text", *columns)
+    return rows.join(marks, same, how).select("doc_id", "row", "text", "rest", *columns)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthcast.llm.text import slices, word_hashes
 
@@ -218,21 +219,19 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextCnn:
     return net
 
 
-def score(docs: DataFrame, net: TextCnn, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
-    """The ``keep`` columns and score (0 to 1, higher: likelier toxic) of every row, from the whole text.
+def score(docs: DataFrame, net: TextCnn, keep: str = "doc_id", text: str = "text") -> DataFrame:
+    """The ``keep`` column (a struct to keep several) and score (0 to 1, higher: likelier toxic) of every row.
 
-    A null text scores like an empty one. Needs no shuffle.
+    Reads the whole text; a null one scores like an empty one. Needs no shuffle.
     """
     model = docs.sparkSession.sparkContext.broadcast(net)
+    columns = docs.select(F.col(keep).alias(keep), F.col(text).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
-            scores = pa.array(model.value.score(batch.column("_text")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(keep))), scores], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(batch.column("_text")))], names=[keep, "score"])
 
-    columns = docs.select(*keep, F.col(text).alias("_text"))
-    schema = ", ".join(f"`{name}` {columns.schema[name].dataType.simpleString()}" for name in keep)
-    return columns.mapInArrow(run, f"{schema}, score double")
+    return columns.mapInArrow(run, T.StructType([columns.schema[keep], T.StructField("score", T.DoubleType())]))
 
 
 def threshold(net: TextCnn, lang: str = "lang") -> Column:
