@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import packing, personal_data, secret_scan, simhash, substring_dedup, toxicity, word_bpe
+from monthcast.llm import packing, personal_data, secret_scan, simhash, substring_dedup, toxicity, vector_search, word_bpe
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -83,3 +83,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     basic = tuple(personal_data.PATTERNS)
     count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, basic), F.sha2(listed(F.filter("findings", lambda f: f["kind"].isin(*basic))), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
