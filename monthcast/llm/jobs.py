@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import packing, personal_data, secret_scan, simhash, substring_dedup, toxicity, vector_search, word_bpe
+from monthcast.llm import html_text, packing, personal_data, secret_scan, simhash, substring_dedup, toxicity, vector_search, word_bpe
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return html_text.extract(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
