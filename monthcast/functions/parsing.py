@@ -13,21 +13,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
-# '.' followed by digits), and an optional exponent, with nothing around it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# '.' followed by digits), and an optional exponent, with nothing around it. Patterns end
+# with \z because $ would also allow a line break after the value.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A year and month: four digits, '-', then month 1 to 12 with an optional leading zero.
-YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
+YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
 # What makes a value look like a date when a date column is sought by content:
 # two to four digits, '-' or '/', then one or two digits, anywhere in the text.
 DATE_LIKE_PATTERN = r"[0-9]{2,4}[-/][0-9]{1,2}"
 
 # Accepted free-form date layouts. The separators of a date must agree (\1).
-ISO_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-ISO_DATE_ONLY_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
-COMPACT_PATTERN = r"^[0-9]{8}$"
-YEAR_LAST_PATTERN = r"^[0-9]{1,2}([/.])[0-9]{1,2}\1[0-9]{4}$"
+ISO_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
+ISO_DATE_ONLY_PATTERN = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
+COMPACT_PATTERN = r"^[0-9]{8}\z"
+YEAR_LAST_PATTERN = r"^[0-9]{1,2}([/.])[0-9]{1,2}\1[0-9]{4}\z"
 # Layout codes in the parts struct.
 ISO, COMPACT, YEAR_LAST = 1, 2, 3
 
@@ -77,7 +78,7 @@ def year_month_period(c: Column | str) -> Column:
     """First day of the month named by 'yyyy-MM' or 'yyyy-M' text; NULL otherwise."""
     c = _col(c)
     y = _int_group(c, r"^([0-9]{4})-", 1)
-    m = _int_group(c, r"-([0-9]{1,2})$", 1)
+    m = _int_group(c, r"-([0-9]{1,2})\z", 1)
     return F.when(c.rlike(YEAR_MONTH_PATTERN), F.make_date(y, m, F.lit(1)))
 
 

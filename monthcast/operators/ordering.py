@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative rank error of the quantiles used as range bounds.
+# Largest relative rank error of the quantiles used as range bounds; half a range where ranges are finer.
 BOUND_ERROR = 0.001
 
 
@@ -30,9 +30,9 @@ def with_row_index(
     """
     spark = df.sparkSession
     if ranges is None:
-        ranges = max(1, min(1000, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(b for b in df.approxQuantile(order_by, probs, BOUND_ERROR) if b is not None)) if probs else []
+    bounds = sorted(set(b for b in df.approxQuantile(order_by, probs, min(BOUND_ERROR, 0.5 / ranges)) if b is not None)) if probs else []
     key = F.col(order_by).cast("double")
     if bounds:
         arr = F.array(*[F.lit(float(b)) for b in bounds])

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from monthcast.operators.records import exact_sum, total
 
 
 def monthly_panel(
@@ -23,28 +24,16 @@ def monthly_panel(
 ) -> DataFrame:
     """Sum ``value`` per (key, period); optionally count the records as ``count_name``.
 
-    Decimal amounts are summed exactly and, with ``as_double``, the total is
+    Exact amounts are summed exactly and, with ``as_double``, the total is
     returned as a double. ``key=None`` sums over all keys per period.
     """
-    total = F.sum(value)
-    if as_double and isinstance(records.schema[value].dataType, T.DecimalType):
-        total = total.cast("double")
-    aggs = [total.alias(value)]
+    aggs = [(total(records, value) if as_double else exact_sum(value)).alias(value)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))
     keys = ["period"] if key is None else [key, "period"]
     return records.groupBy(*keys).agg(*aggs)
 
 
-def overall_monthly(panel: DataFrame, value: str = "sales") -> DataFrame:
-    """Total of all series per period, from an existing panel.
-
-    Adds the panel's (double) totals; for an exact total from raw records use
-    ``monthly_panel(records, None)``.
-    """
-    return panel.groupBy("period").agg(F.sum(value).alias(value))
-
-
 def series_lengths(panel: DataFrame, key: str = "category") -> DataFrame:
     """Observed months per series, with its first and last month."""
     return panel.groupBy(key).agg(

@@ -10,7 +10,7 @@ sees. A reader takes every month from the latest commit that contains it.
 Two merge modes:
 
 * ``add``: incoming rows are increments (new raw rows summed per key); stored
-  values and increments are added. Sales are stored as exact decimal sums, so
+  values and increments are added. Sales are stored as exact sums, so
   any sequence of merges gives the same totals as one pass over all rows.
 * ``replace``: incoming rows are running totals (a streaming aggregation's
   update output); they replace the stored values of their keys, so replaying a
@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthcast.functions.parsing import timestamp_ntz_literal
-from monthcast.operators.records import EXACT_AMOUNT
+from monthcast.operators.records import EXACT_AMOUNT, as_double, exact_amount, exact_sum
 from monthcast.session import checkpointed
 
 STORED_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),
         T.StructField("period", T.DateType()),
-        T.StructField("sales", T.DecimalType(38, 10)),
+        T.StructField("sales", EXACT_AMOUNT),
         T.StructField("n_rows", T.LongType()),
         T.StructField("merged_through", T.TimestampNTZType()),
         T.StructField("commit", T.LongType()),
@@ -92,7 +92,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, path: str) -> DataFrame:
-    """The current panel with exact (decimal) sales, each month from its latest commit."""
+    """The current panel with exact sales, each month from its latest commit."""
     stored = read_store(spark, path)
     # One row per calendar month: bounded by the calendar, safe to broadcast.
     latest = F.broadcast(stored.groupBy("period").agg(F.max("commit").alias("_latest")))
@@ -102,9 +102,9 @@ def _current(spark: SparkSession, path: str) -> DataFrame:
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """The current panel: (category, period, sales, n_rows), each month from its latest commit.
 
-    Sales are kept as exact decimal sums in the store and returned as doubles.
+    Sales are kept as exact sums in the store and returned as doubles.
     """
-    return _current(spark, path).withColumn("sales", F.col("sales").cast("double"))
+    return _current(spark, path).withColumn("sales", as_double(F.col("sales")))
 
 
 def merged_through(spark: SparkSession, path: str):
@@ -117,24 +117,29 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
     """Merge (category, period, sales, n_rows) rows into the panel at ``path`` as a new commit.
 
     Returns the number of months touched; only rows of those months are written.
-    ``position`` (a load time) is stored with the commit.
+    ``position`` (a load time) is stored with the commit, also when no month changed.
     """
     if mode not in ("add", "replace"):
         raise ValueError("mode must be 'add' or 'replace'")
+    sales = F.col("sales")
+    if incoming.schema["sales"].dataType != EXACT_AMOUNT:
+        sales = exact_amount(sales, sales.cast("double"))
     # The incoming rows are aggregates (one per key and month): materialise them
     # once, so the raw rows behind them are not read a second time for the write.
     incoming = checkpointed(
         incoming.select(
-            "category", "period", F.col("sales").cast(EXACT_AMOUNT).alias("sales"), F.col("n_rows").cast("bigint").alias("n_rows")
+            "category", "period", sales.alias("sales"), F.col("n_rows").cast("bigint").alias("n_rows")
         )
     )
     touched = [r["period"] for r in incoming.select("period").distinct().collect()]
-    if not touched:
+    if not touched and position is None:
         return 0
+    if not touched:  # nothing readable was loaded: a row without a month records the position
+        incoming = spark.range(1).select(*(F.lit(None).cast(STORED_SCHEMA[c].dataType).alias(c) for c in PANEL_COLUMNS))
     complete, highest, since_snapshot = _commit_numbers(spark, path)
     snapshot = bool(complete) and since_snapshot + 1 >= SNAPSHOT_EVERY
-    if not complete:
-        merged = incoming
+    if not complete or not touched:
+        merged, snapshot = incoming, False
     else:
         current = _current(spark, path)
         stored = current.where(F.col("period").isin(touched))
@@ -142,7 +147,7 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
             merged = (
                 stored.unionByName(incoming)
                 .groupBy("category", "period")
-                .agg(F.sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows"))
+                .agg(exact_sum("sales").alias("sales"), F.sum("n_rows").alias("n_rows"))
             )
         else:
             kept = stored.join(incoming.select("category", "period"), ["category", "period"], "left_anti")

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from monthcast.functions.parsing import (
     date_from_parts,
     date_parts,
-    is_number_text,
     lenient_date,
     month_period,
     parse_number,
@@ -29,10 +28,38 @@ MISSING_CATEGORY = "nan"
 
 # How the date column is read.
 DATE_LAYOUTS = ("auto", "year_month", "strict_year_month", "lenient")
-# Exact type for amounts that are summed: sums of decimals do not depend on the
-# order rows are added in, so totals are the same for any partitioning and an
-# incremental merge equals a full recomputation.
-EXACT_AMOUNT = "decimal(38,10)"
+# Amounts that are summed: sums of decimals do not depend on the order rows are added
+# in, so totals are the same for any partitioning and an incremental merge equals a full
+# recomputation. What a decimal can't hold exactly (very large or very fine values) is
+# added up as a double beside it, so no amount is lost.
+EXACT_DECIMAL = "decimal(38,10)"
+EXACT_AMOUNT = T.StructType([T.StructField("exact", T.DecimalType(38, 10)), T.StructField("rest", T.DoubleType())])
+# Larger amounts go to the double, so that sums of billions of decimals can't overflow.
+EXACT_LIMIT = 1e18
+
+
+def exact_amount(value: Column, number: Column) -> Column:
+    """An EXACT_AMOUNT from a value and the same value as a double; NULL where the double is."""
+    exact = value.try_cast(EXACT_DECIMAL)
+    fits = (F.abs(number) < EXACT_LIMIT) & exact.isNotNull() & (exact.cast("double") == number)
+    return F.when(number.isNotNull(), F.struct(F.when(fits, exact).alias("exact"), F.when(~fits, number).alias("rest")))
+
+
+def exact_sum(column: str) -> Column:
+    """Sums an EXACT_AMOUNT column into one EXACT_AMOUNT."""
+    return F.struct(F.sum(f"{column}.exact").alias("exact"), F.sum(f"{column}.rest").alias("rest"))
+
+
+def as_double(amount: Column) -> Column:
+    """An EXACT_AMOUNT as a double."""
+    return F.coalesce(amount["exact"].cast("double"), F.lit(0.0)) + F.coalesce(amount["rest"], F.lit(0.0))
+
+
+def total(df: DataFrame, column: str) -> Column:
+    """The sum of an amount column as a number, exact where the column is."""
+    if isinstance(df.schema[column].dataType, T.StructType):
+        return as_double(exact_sum(column))
+    return F.sum(column)
 
 
 def category_value(df: DataFrame, column: str, missing: str = MISSING_CATEGORY) -> Column:
@@ -42,17 +69,15 @@ def category_value(df: DataFrame, column: str, missing: str = MISSING_CATEGORY)
 def amount_value(df: DataFrame, column: str, exact: bool = False) -> Column:
     """A number from the amount column: text must be a plain number; NaN counts as missing.
 
-    With ``exact``, text and fractional numbers are read as ``decimal(38,10)``.
+    With ``exact``, text and fractional numbers are read as EXACT_AMOUNT.
     """
     dtype = df.schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, T.StringType):
-        if exact:
-            return F.when(is_number_text(c), c.try_cast(EXACT_AMOUNT))
         v = parse_number(c)
-        return F.when(~F.isnan(v), v)
+        return exact_amount(c, v) if exact else v
     if exact and isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(c), c.try_cast(EXACT_AMOUNT))
+        return exact_amount(c, F.when(~F.isnan(c), c.cast("double")))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return F.when(~F.isnan(c), c)
     if isinstance(dtype, T.NumericType):
@@ -126,7 +151,7 @@ def sales_records(
 
     Free-form dates are read in two projections: the first splits each value
     once into its parts, the second builds the date from them. With ``exact`` the
-    amount is a decimal, for sums (see EXACT_AMOUNT).
+    amount is exact, for sums (see EXACT_AMOUNT).
     """
     parts = None
     if layout in ("lenient", "auto") and isinstance(df.schema[roles.date].dataType, T.StringType):

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthcast.functions.parsing import month_name
+from monthcast.operators.records import total
 
 
 def with_calendar(records: DataFrame) -> DataFrame:
@@ -24,20 +24,12 @@ def with_calendar(records: DataFrame) -> DataFrame:
     )
 
 
-def _total(records: DataFrame, value: str):
-    """Sum of ``value``; decimal amounts are summed exactly and returned as double."""
-    total = F.sum(value)
-    if isinstance(records.schema[value].dataType, T.DecimalType):
-        total = total.cast("double")
-    return total.alias(value)
-
-
 def totals_by_year(records: DataFrame, value: str = "sales") -> DataFrame:
     """Sum per (year, month), ordered by year then month number."""
     return (
         with_calendar(records)
         .groupBy("year", "month", "month_name")
-        .agg(_total(records, value))
+        .agg(total(records, value).alias(value))
         .orderBy("year", "month")
     )
 
@@ -47,6 +39,6 @@ def totals_by_key(records: DataFrame, key: str = "category", value: str = "sales
     return (
         with_calendar(records)
         .groupBy(key, "month", "month_name")
-        .agg(_total(records, value))
+        .agg(total(records, value).alias(value))
         .orderBy(key, "month")
     )

@@ -153,7 +153,7 @@ def model_matrix(
     both splits (decided on train only); rows with any remaining NULL are removed.
     """
     names = list(numeric_features) + [indicator_name(lv) for lv in levels[1:]]
-    values = [F.col(c).cast("double") for c in numeric_features] + indicator_values(F.col(key), levels)
+    values = [F.col(c).try_cast("double") for c in numeric_features] + indicator_values(F.col(key), levels)
     probe = labelled.where(F.col("split") == "train").agg(
         *[F.count(v).alias(f"n{i}") for i, v in enumerate(values[: len(numeric_features)])]
     ).first()

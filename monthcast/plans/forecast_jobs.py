@@ -214,17 +214,18 @@ def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, ou
 
     Missing model features are scored as 0 (with one warning naming them);
     category indicators come from the Category column; other input columns are
-    kept unchanged. Empty input and a missing or unreadable model are errors.
+    kept unchanged. A classifier's class probabilities follow the prediction. Empty input and a missing or unreadable model are errors.
     """
     forecaster = Forecaster.load(spark, model_path)
     S.require_rows(requests, "scoring_rows")
     # The index depends on the key only: number the requests first, so the jobs
     # that find the index ranges do not run the model.
     indexed = with_row_index(requests, order_by, "row_index")
-    scored = predict(indexed, forecaster, warn=True)
-    write_csv(scored.select("row_index", *requests.columns, "prediction"), out_path)
-    schema = T.StructType([T.StructField("row_index", T.LongType())] + list(requests.schema.fields) + [T.StructField("prediction", T.DoubleType())])
-    return read_csv(spark, out_path, schema)
+    scored = predict(indexed, forecaster, warn=True, probabilities=True)
+    added = [c for c in scored.columns if c not in indexed.columns]
+    scored = scored.select("row_index", *requests.columns, *added)
+    write_csv(scored, out_path)
+    return read_csv(spark, out_path, scored.schema)
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -386,8 +387,3 @@ EMPTY_INPUT_GUARD_SQL = _FEATURE_CTES + """, c AS (
   UNION ALL SELECT 'test_rows', (SELECT count(*) FROM labelled WHERE split = 'test')
   UNION ALL SELECT 'scoring_rows', (SELECT count(*) FROM scoring_requests))
 SELECT "check", rows, rows >= 1 AS passed FROM c"""
-
-
-def scored_preview(scored: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` scored rows in row-index order, for a quick look at a scoring run."""
-    return scored.orderBy("row_index").limit(n)

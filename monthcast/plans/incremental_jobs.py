@@ -1,15 +1,15 @@
 """Incremental maintenance of the category-month panel from newly loaded order lines.
 
 Every commit of the stored panel records how far the order lines have been
-merged (the latest LoadedAt merged). A run merges only rows loaded after that
-position, adds their sums and counts to the months they touch, and writes the
+merged (the first LoadedAt not merged yet). A run merges only rows loaded from that
+position on, adds their sums and counts to the months they touch, and writes the
 result and the new position in one commit; running it again finds nothing new
 and changes nothing.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +33,22 @@ def _increment(raw: DataFrame) -> DataFrame:
 
 
 def merge_loaded_rows(spark: SparkSession, raw: DataFrame, panel_path: str, until=None) -> int:
-    """Merge rows of ``raw`` loaded after the stored position (and before ``until``, if given).
+    """Merge rows of ``raw`` loaded from the stored position on and before ``until``.
 
-    Returns the number of raw rows merged (0 when there is nothing new).
+    The position is the first load time not merged yet. Without ``until`` everything loaded so far is
+    merged, which takes the latest load time for complete; a run beside a load that is still going on
+    passes a time before it. Returns the number of raw rows merged (0 when there is nothing new).
     """
     position = panel_store.merged_through(spark, panel_path)
     new = raw
     if position is not None:
-        new = new.where(F.col("LoadedAt") > timestamp_ntz_literal(position))
+        new = new.where(F.col("LoadedAt") >= timestamp_ntz_literal(position))
     if until is not None:
         new = new.where(F.col("LoadedAt") < timestamp_ntz_literal(until))
     stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("LoadedAt").alias("hw")).first()
     if not stats["n"]:
         return 0
-    panel_store.merge(spark, _increment(new), panel_path, mode="add", position=stats["hw"])
+    panel_store.merge(spark, _increment(new), panel_path, mode="add", position=until or stats["hw"] + timedelta(microseconds=1))
     return int(stats["n"])
 
 

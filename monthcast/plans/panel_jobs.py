@@ -260,13 +260,6 @@ SELECT forecaster, category, count(*) AS n_rows, sqrt(list_sum(list_sort(list((s
 FROM longf WHERE f IS NOT NULL GROUP BY GROUPING SETS ((forecaster, category), (forecaster))"""
 
 
-def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of the holdout months, with keys, label and features."""
-    table, _ = category_features(spark, data_dir)
-    latest, _ = S.holdout_periods(table)
-    return table.where(F.col("period") >= F.lit(latest[-1]))
-
-
 HOLDOUT_SET_EXPORT_SQL = _SPLIT + "SELECT category, period, sales, year, month, lag_1, lag_2, lag_3, roll_2, roll_3, roll_6 FROM labelled WHERE split = 'test'"
 
 

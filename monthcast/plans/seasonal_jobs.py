@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators import distribution as D
 from monthcast.operators import seasonal
-from monthcast.operators.records import sales_records
+from monthcast.operators.records import keep_complete, sales_records
 from monthcast.plans import sql_parts as Q
 from monthcast.session import new_run_dir
 from monthcast.sources.csvio import write_csv
@@ -28,9 +28,11 @@ def strict_records(
 
     With ``exact`` the sales are decimals, for totals."""
     df = order_lines(spark, data_dir)
-    if drop_null_category:
-        df = df.where(F.col("Category").isNotNull())
-    records = sales_records(df, resolve_roles(df), layout="strict_year_month", keep=keep, exact=exact)
+    extra = ("Category",) if drop_null_category else ()
+    records = sales_records(df, resolve_roles(df), layout="strict_year_month", keep=keep + extra, exact=exact, category_name="_category")
+    if drop_null_category:  # only after YearMonth has been checked in every row
+        records = keep_complete(records, ["Category"]).drop("Category")
+    records = records.withColumnRenamed("_category", "category")
     return records.withColumn("month", F.month("period"))
 
 
@@ -148,7 +150,7 @@ def seasonal_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     index = []
     for name, df in views.items():
         path = f"{out_dir}/{name}"
-        write_csv(df.coalesce(1), path)
+        write_csv(df, path)
         written = spark.read.option("header", True).csv(path)
         index.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), F.lit(path).alias("path"), "rows"))
     out = index[0]

@@ -19,6 +19,10 @@ MISSING_TOKENS = (
 )
 
 
+# Never in a file: an unquoted empty field reads as NULL, and a quoted one stays empty text.
+NULL_MARK = "\x00"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as CSV with a header (doubled quotes escape quotes); an existing path is an error."""
     (
@@ -46,7 +50,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
+        .option("multiLine", True)
     )
     if schema is not None:
         return reader.schema(schema).csv(path)

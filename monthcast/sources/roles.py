@@ -140,4 +140,6 @@ def role_report(df: DataFrame, table_name: str) -> list[tuple[str, str, str | No
     cat = resolve_category(df)
     amt = resolve_sales(df)
     when = resolve_date(df, amt.column)
+    if when.method == "type":  # a load time, say: good enough to fall back on, but not named or filled as a date
+        when = Resolution("date", None, "missing")
     return [(table_name, r.role, r.column, r.method) for r in (cat, amt, when)]

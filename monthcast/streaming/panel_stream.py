@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.operators import panel_store
-from monthcast.operators.records import sales_records
+from monthcast.operators.records import exact_sum, sales_records
+from monthcast.plans import sql_parts as Q
+from monthcast.session import new_run_dir
 from monthcast.sources.roles import resolve_roles
-from monthcast.sources.tables import ORDER_LINES_SCHEMA
+from monthcast.sources.tables import ORDER_LINES_SCHEMA, table_path
+
+# Input of one micro-batch; at least one file is always read.
+BATCH_BYTES = 64 * 2**30
 
 
 def panel_updates(stream: DataFrame) -> DataFrame:
-    """Running (category, period, sales, n_rows) totals of a stream of raw order lines (exact decimal sums)."""
+    """Running (category, period, sales, n_rows) totals of a stream of raw order lines (exact sums)."""
     records = sales_records(stream, resolve_roles(stream), layout="year_month", exact=True)
     return records.groupBy("category", "period").agg(
-        F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("n_rows")
+        exact_sum("sales").alias("sales"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
@@ -38,28 +43,22 @@ def start_panel_stream(
     landing_dir: str,
     panel_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into the stored panel at ``panel_path``.
 
     With ``available_now`` the stream processes every file present at start, in
-    batches of ``files_per_batch`` files, and stops; otherwise it keeps running.
+    batches of about ``batch_bytes``, and stops; otherwise it keeps running.
     """
     source = (
         spark.readStream.schema(ORDER_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing_dir)
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched months, merged rows); keep it so the
-        # stateful aggregation behind it is not run again.
-        batch.persist()
-        try:
-            panel_store.merge(batch.sparkSession, batch, panel_path, mode="replace")
-        finally:
-            batch.unpersist()
+        panel_store.merge(batch.sparkSession, batch, panel_path, mode="replace")
 
     writer = (
         panel_updates(source)
@@ -71,9 +70,24 @@ def start_panel_stream(
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, landing_dir: str, panel_path: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+def run_until_caught_up(spark: SparkSession, landing_dir: str, panel_path: str, checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Process everything now in the landing folder, then stop (resumable later)."""
-    query = start_panel_stream(spark, landing_dir, panel_path, checkpoint_dir, files_per_batch, available_now=True)
+    query = start_panel_stream(spark, landing_dir, panel_path, checkpoint_dir, batch_bytes, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order_lines table's own files into a new stored panel and return the panel.
+
+    The stream is started a second time from its checkpoint, as after a stop, and picks up whatever
+    files came since; what it has read before isn't counted again.
+    """
+    run = new_run_dir(spark, "monthly_sales_stream")
+    for _ in range(2):
+        run_until_caught_up(spark, table_path(data_dir, "order_lines"), f"{run}/panel", f"{run}/checkpoint")
+    return panel_store.read_panel(spark, f"{run}/panel")
+
+
+MONTHLY_SALES_STREAM_SQL = Q.with_ctes(Q.order_line_records_cte(), Q.PANEL_CTE) + "SELECT category, period, sales, n_rows FROM panel"

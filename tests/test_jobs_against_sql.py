@@ -14,6 +14,8 @@ from monthcast.plans import incremental_jobs as I
 from monthcast.plans import panel_jobs as P
 from monthcast.plans import seasonal_jobs as S
 
+from monthcast.streaming.panel_stream import MONTHLY_SALES_STREAM_SQL, monthly_sales_stream
+
 from conftest import data_root, duck_for
 from helpers import assert_same_rows, spark_rows
 
@@ -54,6 +56,7 @@ CASES = [
     (C.cleaning_loss_summary, C.CLEANING_LOSS_SUMMARY_SQL),
     (C.date_column_detection, C.DATE_COLUMN_DETECTION_SQL),
     (C.duplicate_delivery_report, C.DUPLICATE_DELIVERY_REPORT_SQL),
+    (monthly_sales_stream, MONTHLY_SALES_STREAM_SQL),
     (I.monthly_panel_upsert, I.MONTHLY_PANEL_UPSERT_SQL),
     (C.category_label_variants, C.CATEGORY_LABEL_VARIANTS_SQL),
     (P.model_matrix, P.MODEL_MATRIX_SQL),
