@@ -85,8 +85,9 @@ def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     files came since; what it has read before isn't counted again.
     """
     run = new_run_dir(spark, "monthly_sales_stream")
+    source = table_path(data_dir, "order_lines") + "*"  # as a pattern, a table may be one file or a folder of files
     for _ in range(2):
-        run_until_caught_up(spark, table_path(data_dir, "order_lines"), f"{run}/panel", f"{run}/checkpoint")
+        run_until_caught_up(spark, source, f"{run}/panel", f"{run}/checkpoint")
     return panel_store.read_panel(spark, f"{run}/panel")
 
 
