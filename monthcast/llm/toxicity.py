@@ -168,7 +168,7 @@ def _calibrate(net: TextCnn, texts: list[str], toxic: np.ndarray, langs: list[st
     A language's threshold is the middle of the scores with the best F1; with too few rows of a class
     it stays at the common one.
     """
-    logits = net.pooled(Words.of(pa.array(texts, pa.large_string()))) @ net.output + net.bias
+    logits = np.concatenate([net.pooled(Words.of(pa.array([t], pa.large_string()))) for t in texts]) @ net.output + net.bias
     weights = np.where(toxic == 1, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9))
     inputs, fitted = np.column_stack([logits, np.ones_like(logits)]).astype(float), np.array([1.0, 0.0])
     for _ in range(30):  # Newton steps of a logistic regression drawn towards scale 1 and shift 0
