@@ -38,7 +38,7 @@ from monthcast.plans import sql_parts
 from monthcast.plans.common import category_features, order_line_records
 from monthcast.session import checkpointed, new_run_dir
 from monthcast.sources.csvio import read_csv, write_csv
-from monthcast.sources.tables import SCORING_REQUESTS_SCHEMA, scoring_requests
+from monthcast.sources.tables import SCORING_REQUESTS_SCHEMA, scoring_requests, table_path
 
 FEATURE_TABLE_SCHEMA = T.StructType(
     [
@@ -158,9 +158,16 @@ def predictions_schema(key: str = "category") -> T.StructType:
     ])
 
 
+def run_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Tells training runs apart: the application, and the order lines' files with their sizes and times."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "order_lines"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return (spark.sparkContext.applicationId, data_dir, *sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def trained(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The training run for ``data_dir`` in this process, trained on first use."""
-    key = (data_dir, spark.sparkContext.applicationId)
+    """The training run for ``data_dir`` in this process, trained on first use and when the order lines have changed."""
+    key = run_key(spark, data_dir)
     if key not in _RUNS:
         _RUNS[key] = train(spark, data_dir)
     return _RUNS[key]

@@ -12,10 +12,12 @@ def norm(v):
     return v
 
 
-def _close(x, y) -> bool:
-    """Exact equality: sums are exact decimals and every float is computed the same way."""
+def _close(x, y, rel=0.0) -> bool:
+    """Equality, exact by default: sums are exact decimals and most floats are computed the same way."""
     if isinstance(x, tuple) and isinstance(y, tuple):
-        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if rel and isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel)
     return x == y
 
 
@@ -23,13 +25,13 @@ def _key(row):
     return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same_rows(spark_rows, duck_rows, columns=None):
-    """Multiset equality of rows, doubles compared exactly."""
+def assert_same_rows(spark_rows, duck_rows, rel=0.0):
+    """Multiset equality of rows; doubles may differ by ``rel`` of their size."""
     a = sorted((tuple(norm(x) for x in r) for r in spark_rows), key=_key)
     b = sorted((tuple(norm(x) for x in r) for r in duck_rows), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)}, SQL {len(b)}"
     for x, y in zip(a, b):
-        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"rows differ: {x} vs {y}"
+        assert len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y)), f"rows differ: {x} vs {y}"
 
 
 def spark_rows(df):

@@ -83,4 +83,5 @@ def test_job_matches_sql(spark, job, sql, folder):
     con = duck_for(folder)
     cur = con.execute(sql)
     assert [d[0] for d in cur.description] == df.columns
-    assert_same_rows(spark_rows(df), cur.fetchall())
+    # An average of squares depends, in its last bits, on the order of the rows.
+    assert_same_rows(spark_rows(df), cur.fetchall(), rel=1e-12 if job is P.naive_baseline_rmse else 0.0)
