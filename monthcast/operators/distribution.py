@@ -30,8 +30,10 @@ WHISKER_REACH = 1.5
 QUARTILES = (0.25, 0.5, 0.75)
 # Sketch accuracy for approximate quartiles: rank error at most 1/accuracy of n.
 APPROX_ACCURACY = 10_000
-# Distinct values one task ranks at most; groups with more are cut into value ranges.
+# Distinct values that one task ranks at most. Every group is cut into value ranges, few ones
+# into LEAST_RANGES, so that data of any size take the same way.
 RANGE_ROWS = 1_000_000
+LEAST_RANGES = 4
 
 
 def _ranked_values(values: DataFrame, keys: list[str], value: str, ranges: int | None) -> DataFrame:
@@ -43,16 +45,11 @@ def _ranked_values(values: DataFrame, keys: list[str], value: str, ranges: int |
     counts = checkpointed(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
     if ranges is None:
         widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        ranges = max(1, -(-widest // RANGE_ROWS))
-    v = F.col(value)
-    if ranges == 1:
-        bucketed = counts.withColumn("_r", F.lit(0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10_000).alias("_b"))
-        bucketed = counts.join(bounds, keys).select(
-            *keys, value, "_cnt", F.size(F.filter(F.col("_b"), lambda b: b <= v)).alias("_r")
-        )
+        ranges = max(LEAST_RANGES, -(-widest // RANGE_ROWS))
+    ranges, v = max(2, ranges), F.col(value)
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10_000).alias("_b"))
+    bucketed = counts.join(bounds, keys).select(*keys, value, "_cnt", F.size(F.filter(F.col("_b"), lambda b: b <= v)).alias("_r"))
     totals = bucketed.groupBy(*keys, "_r").agg(F.sum("_cnt").alias("_rt"))
     before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

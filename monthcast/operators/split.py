@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Share of months held out, and the most months ever held out.
@@ -108,12 +108,15 @@ def indicator_name(level: str, prefix: str = "Category_") -> str:
     return f"{prefix}{level}"
 
 
-def levels_table(spark, levels: list[str], prefix: str = "Category_") -> DataFrame:
-    """category, level_index, dropped (first level), indicator_column (NULL when dropped)."""
-    rows = [(lv, i, i == 0, None if i == 0 else indicator_name(lv, prefix)) for i, lv in enumerate(levels)]
-    return spark.createDataFrame(
-        rows, "category string, level_index int, dropped boolean, indicator_column string"
-    )
+def levels_table(features: DataFrame, key: str = "category", prefix: str = "Category_") -> DataFrame:
+    """category, level_index, dropped (first level), indicator_column (NULL when dropped), for any number of levels.
+
+    Only the distinct level names are numbered, in code-point order.
+    """
+    index = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("category")) - 1
+    numbered = features.select(F.col(key).alias("category")).distinct().withColumn("level_index", index.cast("int"))
+    first = F.col("level_index") == 0
+    return numbered.select("category", "level_index", first.alias("dropped"), F.when(~first, F.concat(F.lit(prefix), "category")).alias("indicator_column"))
 
 
 def with_indicator_columns(table: DataFrame, levels: list[str], key: str = "category") -> DataFrame:

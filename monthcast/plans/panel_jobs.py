@@ -227,7 +227,7 @@ FROM labelled GROUP BY split"""
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category encoding: sorted levels, the first dropped, one indicator per other level."""
     table, _ = category_features(spark, data_dir)
-    return S.levels_table(spark, S.category_levels(table))
+    return S.levels_table(table)
 
 
 ONE_HOT_CATEGORIES_SQL = _FEAT + """SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS level_index,

@@ -50,7 +50,7 @@ def test_single_category_has_no_indicators(spark):
     levels = S.category_levels(table)
     matrix, names = S.model_matrix(labelled, spec.numeric_features, levels)
     assert levels == ["a"] and not any(n.startswith("Category_") for n in names)
-    assert S.levels_table(matrix.sparkSession, levels).collect()[0]["indicator_column"] is None
+    assert S.levels_table(matrix).orderBy("level_index").collect()[0]["indicator_column"] is None
 
 
 def test_levels_sort_by_code_point_and_keep_spaces(spark):
@@ -146,3 +146,11 @@ def test_missing_tokens_become_null(spark):
 
     df = spark.createDataFrame([("NA", 1), ("N/A", 2), ("Technology", 3), ("null", 4)], "Category string, n int")
     assert [r["Category"] for r in missing_tokens_to_null(df).orderBy("n").collect()] == [None, None, "Technology", None]
+
+
+def test_any_number_of_levels_is_numbered(spark):
+    table = spark.range(40000).selectExpr("concat('c', lpad(id % 20000, 5, '0')) as category")
+    rows = S.levels_table(table)
+    assert rows.count() == 20000
+    last = rows.orderBy("level_index").tail(1)[0]
+    assert (last["level_index"], last["dropped"], last["indicator_column"]) == (19999, False, "Category_c19999")
