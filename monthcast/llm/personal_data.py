@@ -1,10 +1,10 @@
 """Finding and removing personal data, by what discloses it.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Words near them can give
-the same person away: a name that only ever stands beside one address is as good as the address. How much
-a term reveals of an entity is the information they share, over the entity's own information, estimated
-from all places in the corpus where protected entities stand. Terms above one threshold are generalised,
-above a second one removed.
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Other words of the same text
+can give the same person away: a name that occurs only in texts with one address is as good as the address.
+How much a term reveals of an entity is the information they share, over the entity's own information,
+estimated from all texts of the corpus, copies counted once. Terms above one threshold are generalised,
+above a second one removed, wherever they stand in a text that holds the entity.
 
 Runs on SQL functions only. The patterns use possessive quantifiers and start only where a run of
 characters does, so that a long run costs time in proportion to its length.
@@ -29,11 +29,11 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = r"[\p{L}\p{N}]{3,}+"
 
-#: Characters on either side of an entity whose words may reveal it.
-REACH = 80
-#: Different places in which a term must accompany an entity before it counts as revealing it.
+#: Different texts in which a term must accompany an entity before it counts as revealing it.
 SUPPORT = 3
 GENERALISE, REMOVE = 0.7, 0.9
+#: Largest table sent to every task; a larger one is joined by shuffling.
+BROADCAST_ROWS = 1_000_000
 
 FINDING = "struct<start:long,order:int,end:long,kind:string,value:string>"
 
@@ -69,41 +69,70 @@ def _patterned(docs: DataFrame) -> DataFrame:
     return each.select(*docs.columns, F.sort_array(F.concat(*PATTERNS)).alias("findings"))
 
 
-def revealing_terms(places: DataFrame) -> DataFrame:
-    """entity, term, share: how much of an entity's information a term near it discloses.
+def _terms(text: str) -> Column:
+    """Hashes of a text's distinct terms, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), lambda word: F.xxhash64(F.lower(word))))
 
-    ``places`` has entity, place (a hash of the surrounding text, so that copies count once) and term.
-    """
-    places = places.distinct()
-    total = places.agg(F.countDistinct("entity", "place")).first()[0]
-    by_entity = places.groupBy("entity").agg(F.countDistinct("place").alias("n_entity"))
-    by_term = places.select("term", "entity", "place").groupBy("term").agg(F.count("*").alias("n_term"))
-    both = places.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= SUPPORT)
-    shared = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))
+
+def _sent(table: DataFrame) -> DataFrame:
+    """The table, materialised, and marked for broadcasting if it is small enough."""
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def _share(n_both: Column, total: int) -> Column:
+    """How much of an entity's information a term discloses, from the numbers of texts with either and with both."""
+    shared = F.log(n_both * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))
     own = F.log(F.lit(float(total)) / F.col("n_entity"))
-    return both.join(by_entity, "entity").join(by_term, "term").select("entity", "term", F.when(own > 0, shared / own).otherwise(0.0).alias("share"))
+    return F.when((n_both >= SUPPORT) & (own > 0), shared / own).otherwise(0.0)
+
+
+def revealing_terms(held: DataFrame, by_term: DataFrame, total: int) -> DataFrame:
+    """key, term, share: the terms of each text that reveal one of its entities, by the most revealed one.
+
+    ``held`` has key, entities and terms (arrays of hashes) of every different text with an entity;
+    ``by_term`` has term and n_term of all terms that occur in several of the corpus's ``total`` texts.
+    """
+    entities = held.select("key", F.explode("entities").alias("entity"))
+    several = _sent(entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") > 1))
+    # Entities that only one text has share everything with its terms: one stands for all of them.
+    one = F.col("n_entity").isNull()
+    entities = entities.join(several, "entity", "left").select("key", F.when(~one, F.col("entity")).alias("entity"), F.coalesce("n_entity", F.lit(1)).alias("n_entity")).distinct()
+    terms = held.select("key", F.explode("terms").alias("term")).join(by_term, "term", "left").select("key", "term", F.coalesce("n_term", F.lit(1)).alias("n_term"))
+
+    most = F.least("n_entity", "n_term")
+    pairs = checkpointed(terms.join(entities, "key").where(_share(most, total) >= GENERALISE))
+    single = pairs.where(most == 1).select("key", "term", _share(F.lit(1), total).alias("share"))
+    often = pairs.where(most > 1)
+    counted = often.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both")).select("entity", "term", _share(F.col("n_both"), total).alias("share"))
+    shared = often.join(_sent(counted.where(F.col("share") >= GENERALISE)), ["entity", "term"]).select("key", "term", "share")
+    return single.unionByName(shared).groupBy("key", "term").agg(F.max("share").alias("share"))
 
 
 def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id and findings for every row: start, end (exclusive, in code points), kind and value.
 
-    Kinds are those of PATTERNS, and generalise and remove for terms that reveal an entity beside
-    them. Null texts have none; repeated rows and null ids are kept; other columns are ignored.
+    Kinds are those of PATTERNS, and generalise and remove for terms that reveal an entity of the same
+    text. Null texts have none; repeated rows and null ids are kept; other columns are ignored.
     """
-    marked = _patterned(docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")))
-    around = F.transform("findings", lambda f: F.substring("text", F.greatest(f["start"] - REACH + 1, F.lit(1)).cast("int"), (f["end"] + REACH - F.greatest(f["start"] - REACH, F.lit(0))).cast("int")))
-    marked = checkpointed(marked.select("doc_id", "findings", around.alias("around"), F.monotonically_increasing_id().alias("row")))
-
-    beside = marked.select("row", F.explode(F.arrays_zip("findings", "around")).alias("p")).select("row", "p.findings.*", "p.around")
-    beside = beside.select("row", "start", "end", "around", F.concat_ws(":", "kind", F.lower("value")).alias("entity"), F.regexp_extract_all("around", F.lit(TERM), F.lit(0)).alias("words"))
-    words = beside.select("row", "start", "end", "entity", F.xxhash64("around").alias("place"), F.explode(located(F.col("around"), TERM, F.col("words"))).alias("w"))
-    offset = F.greatest(F.col("start") - REACH, F.lit(0))
-    terms = words.select("row", "entity", "place", F.lower("w.value").alias("term"), (F.col("w.start") + offset).alias("from"), (F.col("w.end") + offset).alias("to"), "start", "end")
-    terms = terms.where((F.col("to") <= F.col("start")) | (F.col("from") >= F.col("end")))
-
-    revealing = revealing_terms(terms.select("entity", "place", "term")).where(F.col("share") >= GENERALISE)
-    kind = F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise")
-    added = terms.join(revealing, ["entity", "term"]).groupBy("row", "from", "to", "term").agg(F.max("share").alias("share"))
-    added = added.groupBy("row").agg(F.collect_list(F.struct(F.col("from").alias("start"), F.lit(len(PATTERNS)).alias("order"), F.col("to").alias("end"), kind.alias("kind"), F.col("term").alias("value"))).alias("added"))
-    every = F.when(F.col("added").isNull(), F.col("findings")).otherwise(F.sort_array(F.concat("findings", "added")))
-    return marked.join(added, "row", "left").select("doc_id", F.transform(every, lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), f["kind"].alias("kind"), f["value"].alias("value"))).alias("findings"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    some = F.size("findings") > 0
+    marked = checkpointed(_patterned(docs).select("doc_id", "key", "findings", F.when(some, F.col("text")).alias("text")))
+
+    copies = marked.groupBy("key").agg(F.count("*").alias("copies"))
+    total = copies.count()
+    weighed = docs.join(_sent(copies.where(F.col("copies") > 1)), "key", "left").select(_terms("text").alias("terms"), (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    by_term = weighed.select("weight", F.explode("terms").alias("term")).groupBy("term").agg(F.round(F.sum("weight")).cast("long").alias("n_term"))
+    entities = F.array_distinct(F.transform("findings", lambda f: F.xxhash64(f["kind"], F.lower(f["value"]))))
+    held = checkpointed(marked.where(some).select("key", entities.alias("entities"), _terms("text").alias("terms")).dropDuplicates(["key"]))
+    revealing = checkpointed(revealing_terms(held, _sent(by_term.where(F.col("n_term") > 1)), total))
+
+    small = revealing.count() <= BROADCAST_ROWS
+    by_text = revealing.groupBy("key").agg(F.collect_list("term").alias("terms"), F.collect_list("share").alias("shares"))
+    known = marked.join(F.broadcast(by_text) if small else by_text, "key", "left")
+    words = F.transform(located(F.col("text"), TERM, F.regexp_extract_all("text", F.lit(TERM), F.lit(0))), lambda w: F.struct(w.alias("w"), F.array_position("terms", F.xxhash64(F.lower(w["value"]))).cast("int").alias("at")))
+    words = F.filter(words, lambda w: (w["at"] > 0) & ~F.exists("findings", lambda f: (f["start"] < w["w"]["end"]) & (f["end"] > w["w"]["start"])))
+    kind = lambda at: F.when(F.get("shares", at - 1) >= REMOVE, "remove").otherwise("generalise")
+    added = F.transform(words, lambda w: F.struct(w["w"]["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), w["w"]["end"].alias("end"), kind(w["at"]).alias("kind"), F.lower(w["w"]["value"]).alias("value")))
+    every = F.when(F.col("terms").isNull(), F.col("findings")).otherwise(F.sort_array(F.concat("findings", added)))
+    return known.select("doc_id", F.transform(every, lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), f["kind"].alias("kind"), f["value"].alias("value"))).alias("findings"))

@@ -109,6 +109,16 @@ def test_terms_that_stand_only_beside_one_address_are_removed(spark):
     assert texts[12] == "On day 200 someone wrote from [email] again"
 
 
+def test_revealing_terms_are_removed_far_from_the_address_and_common_ones_stay(spark):
+    far = " filler" * 40
+    rows = [(i, f"Zebulon spoke.{far} Morning mail to zeb@mail.example.com, Zebulon") for i in range(5)]
+    rows = [(i, f"{text} {i}") for i, text in rows] + [(10 + i, f"Morning number {i} without an address") for i in range(60)]
+    df = spark.createDataFrame(rows + rows[:1] * 50, "doc_id long, text string")
+    found = {r["doc_id"]: [(f["start"], f["kind"]) for f in r["findings"] if f["value"] in ("zebulon", "morning")] for r in personal_data.find(df).collect()}
+    assert found[0] == found[4] == [(0, "remove"), (rows[0][1].rindex("Zebulon"), "remove")]
+    assert found[10] == []
+
+
 def test_overlapping_findings_are_replaced_once(spark):
     df = spark.sql("select 'abcdefgh' as t, array(struct(1L as start, 4L as end, 'x' as kind), struct(2L, 6L, 'y'), struct(7L, 8L, 'z')) as f")
     assert df.select(sanitised(F.col("t"), F.col("f"))).first()[0] == "a[x]g[z]"
