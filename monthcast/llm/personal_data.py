@@ -29,8 +29,6 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = r"[\p{L}\p{N}]{3,}+"
 
-#: Different texts in which a term must accompany an entity before it counts as revealing it.
-SUPPORT = 3
 GENERALISE, REMOVE = 0.7, 0.9
 #: Largest table sent to every task; a larger one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
@@ -81,10 +79,14 @@ def _sent(table: DataFrame) -> DataFrame:
 
 
 def _share(n_both: Column, total: int) -> Column:
-    """How much of an entity's information a term discloses, from the numbers of texts with either and with both."""
-    shared = F.log(n_both * F.lit(float(total)) / (F.col("n_entity") * F.col("n_term")))
-    own = F.log(F.lit(float(total)) / F.col("n_entity"))
-    return F.when((n_both >= SUPPORT) & (own > 0), shared / own).otherwise(0.0)
+    """How much of an entity's information a term discloses, from the numbers of texts with either and with both.
+
+    How likely a text with the term has the entity is estimated as if one more text had the term, and the
+    entity as often as any text has it. So a few texts prove less than many, but rare entities take part.
+    """
+    usual = F.col("n_entity") / F.lit(float(total))
+    likely = (n_both + usual) / (F.col("n_term") + 1)
+    return F.when(usual < 1, F.log(likely / usual) / -F.log(usual)).otherwise(0.0)
 
 
 def revealing_terms(held: DataFrame, by_term: DataFrame, total: int) -> DataFrame:
@@ -129,8 +131,8 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
 
     small = revealing.count() <= BROADCAST_ROWS
     by_text = revealing.groupBy("key").agg(F.collect_list("term").alias("terms"), F.collect_list("share").alias("shares"))
-    known = marked.join(F.broadcast(by_text) if small else by_text, "key", "left")
-    words = F.transform(located(F.col("text"), TERM, F.regexp_extract_all("text", F.lit(TERM), F.lit(0))), lambda w: F.struct(w.alias("w"), F.array_position("terms", F.xxhash64(F.lower(w["value"]))).cast("int").alias("at")))
+    known = marked.join(F.broadcast(by_text) if small else by_text, "key", "left").withColumn("words", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", F.lit(TERM), F.lit(0))))
+    words = F.transform(located(F.col("text"), TERM, F.col("words")), lambda w: F.struct(w.alias("w"), F.array_position("terms", F.xxhash64(F.lower(w["value"]))).cast("int").alias("at")))
     words = F.filter(words, lambda w: (w["at"] > 0) & ~F.exists("findings", lambda f: (f["start"] < w["w"]["end"]) & (f["end"] > w["w"]["start"])))
     kind = lambda at: F.when(F.get("shares", at - 1) >= REMOVE, "remove").otherwise("generalise")
     added = F.transform(words, lambda w: F.struct(w["w"]["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), w["w"]["end"].alias("end"), kind(w["at"]).alias("kind"), F.lower(w["w"]["value"]).alias("value")))

@@ -43,7 +43,8 @@ def located(text: Column, pattern: str, matches: Column) -> Column:
     pairs = F.when(F.size(matches) > 0, F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))).otherwise(
         F.array().cast("array<struct<value:string,gap:int>>")
     )
-    return running(pairs, lambda at, x: (at + x["gap"] + F.length(x["value"]), F.struct((at + x["gap"]).alias("start"), (at + x["gap"] + F.length(x["value"])).alias("end"), x["value"].alias("value"))), SPAN)
+    step = lambda at, x: (at + x["gap"] + F.length(x["value"]), F.struct((at + x["gap"]).alias("start"), (at + x["gap"] + F.length(x["value"])).alias("end"), x["value"].alias("value")))
+    return F.transform(F.array(pairs), lambda once: running(once, step, SPAN))[0]  # or every block would split the text again
 
 
 def sanitised(text: Column, findings: Column) -> Column:

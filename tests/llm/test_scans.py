@@ -119,6 +119,12 @@ def test_revealing_terms_are_removed_far_from_the_address_and_common_ones_stay(s
     assert found[10] == []
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_generalised(spark):
+    rows = [(0, "Yesterday Zebulon wrote from zeb@mail.example.com")] + [(i, f"Yesterday someone wrote from house {i}") for i in range(1, 100)]
+    found = personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 0").first()["findings"]
+    assert [(f["kind"], f["value"]) for f in found] == [("generalise", "zebulon"), ("email", "zeb@mail.example.com")]
+
+
 def test_overlapping_findings_are_replaced_once(spark):
     df = spark.sql("select 'abcdefgh' as t, array(struct(1L as start, 4L as end, 'x' as kind), struct(2L, 6L, 'y'), struct(7L, 8L, 'z')) as f")
     assert df.select(sanitised(F.col("t"), F.col("f"))).first()[0] == "a[x]g[z]"
