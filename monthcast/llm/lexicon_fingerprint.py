@@ -6,6 +6,8 @@ as a set, once for each of several random subsets of the lexicon: exclusive or j
 their order doesn't matter and Spark needs no more than a fixed-width aggregation. The subsets have different sizes: a
 small one still matches when much of a text has changed, and a large one notices small changes. The share
 of subsets on which two documents agree is how alike they are.
+
+A group of near copies counts as one document, or its terms would seem common and leave the lexicon.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.llm.components import connected_components
 from monthcast.session import checkpointed
 
 #: Bounds of a term's inverse document frequency, the logarithm of documents over documents with the term.
@@ -25,6 +28,8 @@ RATES = tuple(2**k for k in range(2, 12))
 #: Largest lexicon sent to every task; a larger one is joined by shuffling. The upper bound of the band keeps
 #: it below a document's mean number of distinct terms times exp(MOST_IDF), whatever the size of the corpus.
 BROADCAST_TERMS = 2_000_000
+#: Near copies agree on the SKETCH smallest hashes of their terms, for one of SKETCHES hash functions.
+SKETCHES, SKETCH = 6, 8
 
 
 def _terms(text: str) -> Column:
@@ -32,27 +37,50 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.concat(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.array(F.lit(""))))
 
 
+def _subsets(term: str) -> Column:
+    """A bit for each subset that has the term."""
+    bits = F.lit(0).cast("long")
+    for i in range(SUBSETS):
+        bits = bits.bitwiseOR(F.when(F.xxhash64(term, F.lit(i)).bitwiseAND(F.lit(RATES[i % len(RATES)] - 1)) == 0, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return bits
+
+
+def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
+    """key (a text's hash) and alike: the number of rows in its group of near copies, for groups of several rows."""
+    words = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("key"), _terms(text).alias("words"))
+    sketch = lambda i: F.xxhash64(F.lit(i), F.slice(F.sort_array(F.transform("words", lambda w: F.xxhash64(w, F.lit(i)))), 1, SKETCH))
+    sketched = words.select("key", F.array(*map(sketch, range(SKETCHES))).alias("sketches"))
+    rows = checkpointed(sketched.groupBy("key", "sketches").agg(F.count("*").alias("n")))
+    each = rows.select("key", F.explode("sketches").alias("sketch"))
+    met = each.groupBy("sketch").agg(F.min("key").alias("least"), F.max("key").alias("most")).where(F.col("least") < F.col("most"))
+    roots = connected_components(each.join(met, "sketch"), "key", "least").withColumnRenamed("node", "key")
+    grouped = rows.join(roots, "key", "left").select("key", "n", F.coalesce("root", "key").alias("root"))
+    sizes = grouped.groupBy("root").agg(F.sum("n").alias("alike")).where(F.col("alike") > 1)
+    return checkpointed(grouped.join(sizes, "root").select("key", "alike"))
+
+
 def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_IDF, most: float = MOST_IDF) -> DataFrame:
     """term (a 64-bit hash) and subsets (a bit for each one that has it) of all terms in the band.
 
-    Counts all of ``docs``. The empty word belongs to no subset, but is there so that every text meets
+    Counts all of ``docs``, each group of near copies as one. The empty word belongs to no subset, but is there so that every text meets
     the lexicon. Null texts have no terms.
     """
-    n = docs.count()
-    counts = docs.where(F.col(text).isNotNull()).select(F.explode(_terms(text)).alias("word")).select(F.xxhash64("word").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    copies = near_copies(docs, text)
+    small = copies.count() <= BROADCAST_TERMS
+    n = docs.count() - (copies.agg(F.sum(1 - 1 / F.col("alike"))).first()[0] or 0)
+    texts = docs.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).withColumn("key", F.xxhash64("_text"))
+    weighed = texts.join(F.broadcast(copies) if small else copies, "key", "left").select((1 / F.coalesce("alike", F.lit(1))).alias("weight"), F.explode(_terms("_text")).alias("word"))
+    counts = weighed.select("weight", F.xxhash64("word").alias("term")).groupBy("term").agg(F.round(F.sum("weight"), 6).alias("n"))
     band = counts.where(F.log(F.lit(float(max(n, 1))) / F.col("n")).between(least, most)).select("term")
-    chosen = [F.when(F.xxhash64("term", F.lit(i)).bitwiseAND(F.lit(RATES[i % len(RATES)] - 1)) == 0, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(SUBSETS)]
-    bits = chosen[0]
-    for bit in chosen[1:]:
-        bits = bits.bitwiseOR(bit)
     empty = docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"), F.lit(0).cast("long").alias("subsets"))
-    return checkpointed(band.where(F.col("term") != F.xxhash64(F.lit(""))).select("term", bits.alias("subsets")).unionByName(empty))
+    return checkpointed(band.where(F.col("term") != F.xxhash64(F.lit(""))).select("term", _subsets("term").alias("subsets")).unionByName(empty))
 
 
 def fingerprints(texts: DataFrame, known: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """The ``keys`` columns and fingerprint: a hash for each lexicon subset, null where the text has none of its terms.
 
-    A text without any term of the subsets gets a single hash of all its distinct words instead. Rows that
+    For a text without any term of the lexicon's subsets, the same subsets of its own distinct words are
+    hashed; if they have none either, it gets a single hash of all its words. Rows that
     agree in all keys and their text give one row; null texts are empty. If ``texts`` is already partitioned
     by one of the keys, nothing is shuffled.
     """
@@ -60,10 +88,15 @@ def fingerprints(texts: DataFrame, known: DataFrame, keys: list[str], text: str
     words = words.select(*keys, "_words", F.xxhash64(F.sort_array("_words")).alias("_whole"))  # apart from explode, or it is hashed for every word
     every = words.select(*keys, "_whole", F.explode("_words").alias("_word")).select(*keys, "_whole", F.xxhash64("_word").alias("term"))
     small = known.count() <= BROADCAST_TERMS
-    met = every.join(F.broadcast(known) if small else known, "term")
-    own = [F.getbit("subsets", F.lit(i)) == 1 for i in range(SUBSETS)]
-    sets = met.groupBy(*keys, "_whole").agg(F.bit_or("subsets").alias("subsets"), *(F.bit_xor(F.when(has, F.col("term"))).alias(f"_{i}") for i, has in enumerate(own)))
-    hashes = sets.select(*keys, "_whole", F.array(*(F.when(has, F.col(f"_{i}").bitwiseAND(F.lit(0xFFFFFFFF))) for i, has in enumerate(own))).alias("fingerprint"))
+    met = every.join(F.broadcast(known) if small else known, "term", "left")
+    # The lower half of a hash is for terms of the lexicon; others have only the upper half.
+    part = F.when(F.col("subsets").isNull(), F.col("term").bitwiseAND(F.lit(-1 << 32))).otherwise(F.col("term"))
+    met = met.select(*keys, "_whole", "subsets", part.alias("_part"), F.coalesce("subsets", _subsets("term")).alias("_any"))
+    has = lambda bits, i: F.getbit(bits, F.lit(i)) == 1
+    sets = met.groupBy(*keys, "_whole").agg(F.coalesce(F.bit_or("subsets"), F.lit(0)).alias("subsets"), F.bit_or("_any").alias("_any"), *(F.bit_xor(F.when(has("_any", i), F.col("_part"))).alias(f"_{i}") for i in range(SUBSETS)))
+    banded = F.array(*(F.when(has("subsets", i), F.col(f"_{i}").bitwiseAND(F.lit(0xFFFFFFFF))) for i in range(SUBSETS)))
+    others = F.array(*(F.when(has("_any", i), F.shiftrightunsigned(f"_{i}", 32)) for i in range(SUBSETS)))
+    hashes = sets.select(*keys, "_whole", F.when(F.col("subsets") != 0, banded).otherwise(others).alias("fingerprint"))
     some = F.exists("fingerprint", lambda h: h.isNotNull())
     return hashes.select(*keys, F.when(some, F.col("fingerprint")).otherwise(F.array("_whole")).alias("fingerprint"))
 

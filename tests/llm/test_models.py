@@ -83,6 +83,19 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert len(values) == len(rows) and values[503] == values[504]
 
 
+def test_near_copies_stay_alike_in_a_large_group_and_without_known_terms(spark):
+    rng = np.random.default_rng(5)
+    text = lambda n: ["w%d" % w for w in rng.integers(0, 30000, n)]
+    base, strange = text(200), ["q%d" % i for i in range(200)]
+    rows = [(i, " ".join(text(200))) for i in range(200)] + [(1000 + i, " ".join([*base[: 2 * i], f"new{i}", *base[2 * i + 1 :]])) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    others = spark.createDataFrame([(1, " ".join(strange)), (2, " ".join(["changed", *strange[1:]]))], "doc_id long, text string")
+    prints = {r["doc_id"]: r["fingerprint"] for r in fingerprints(df.where("doc_id >= 1000").unionByName(others), lexicon(df), ["doc_id"]).collect()}
+    for one, other in [(1000, 1059), (1010, 1020), (1, 2)]:
+        pair = spark.createDataFrame([(prints[one], prints[other])], "a array<long>, b array<long>")
+        assert pair.select(likeness(pair["a"], pair["b"])).first()[0] > 0.5
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/a">Menu</a></li></ul></nav>
 <article><h1>Tom &amp; Ann</h1><p><b>One
   two<br><p>three&nbsp;four<!-- no --></p><script>var t="</p>";</script><ul><li>five</ul></article>
