@@ -30,6 +30,10 @@ FILTERS = 8
 #: Labelled rows of each class that training reads; more labels than that add nothing measurable.
 SAMPLE = 2000
 THRESHOLD = 0.3
+#: Steps of the score in which labelled rows are counted to set thresholds.
+STEPS = 1000
+#: Most labels sent to every task, so that only labelled texts are scored; with more, scores are joined to them.
+BROADCAST_LABELS = 1_000_000
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -162,12 +166,8 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 8, rate: float = 0.
     return net
 
 
-def _calibrate(net: TextCnn, texts: list[str], toxic: np.ndarray, langs: list[str | None], share: float) -> None:
-    """Scale the scores to probabilities at the true share of toxic rows and set each language's threshold.
-
-    A language's threshold is the middle of the scores with the best F1; with too few rows of a class
-    it stays at the common one.
-    """
+def _calibrate(net: TextCnn, texts: list[str], toxic: np.ndarray, share: float) -> None:
+    """Scale the scores to probabilities at the true share of toxic rows."""
     logits = np.concatenate([net.pooled(Words.of(pa.array([t], pa.large_string()))) for t in texts]) @ net.output + net.bias
     weights = np.where(toxic == 1, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9))
     inputs, fitted = np.column_stack([logits, np.ones_like(logits)]).astype(float), np.array([1.0, 0.0])
@@ -178,10 +178,19 @@ def _calibrate(net: TextCnn, texts: list[str], toxic: np.ndarray, langs: list[st
     scale, shift = max(0.1, float(fitted[0])), float(fitted[1])
     net.output *= scale
     net.bias = net.bias * scale + shift
-    scores = sigmoid(scale * logits + shift)
-    for lang in {x for x in langs if x is not None}:
-        own = np.array([x == lang for x in langs])
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) < 20:
+
+
+def _set_thresholds(net: TextCnn, langs: np.ndarray, toxic: np.ndarray, scores: np.ndarray, counts: np.ndarray, share: float) -> None:
+    """Set each language's threshold from the numbers of labelled rows by language, label and score.
+
+    It is the middle of the scores with the best F1 at the true share of toxic rows; with too few rows of
+    a class it stays at the common one.
+    """
+    mean = (toxic * counts).sum() / max(counts.sum(), 1)
+    weights = counts * np.where(toxic == 1, share / max(mean, 1e-9), (1 - share) / max(1 - mean, 1e-9))
+    for lang in {*langs}:
+        own = langs == lang
+        if min((toxic * counts)[own].sum(), ((1 - toxic) * counts)[own].sum()) < 20:
             continue
         levels = np.unique(np.append(scores[own], [0, 1]))
         cuts = (levels[1:] + levels[:-1]) / 2
@@ -196,7 +205,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextCnn:
     """Train on a bounded sample of ``docs`` (doc_id, text, lang) with ``labels`` (doc_id, toxic: 0 or 1).
 
     Takes at most ``sample`` labels of each class, chosen by a hash of doc_id; a quarter of them only
-    calibrates. Rows without a label or text are left out. Language serves the thresholds alone.
+    calibrates. All labelled rows that the network wasn't fitted to set the thresholds. Rows without a label or text are left out. Language serves the thresholds alone.
     """
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -215,7 +224,21 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextCnn:
         learned = np.flatnonzero(~apart)
     net = train([chosen[i]["text"] for i in learned], toxic[learned])
     held = np.flatnonzero(apart)
-    _calibrate(net, [chosen[i]["text"] for i in held], toxic[held], [chosen[i]["lang"] for i in held], counts[1] / sum(counts.values()))
+    share = counts[1] / sum(counts.values())
+    _calibrate(net, [chosen[i]["text"] for i in held], toxic[held], share)
+
+    if not apart.all():
+        fitted = docs.sparkSession.createDataFrame([(i,) for i in sorted({chosen[i]["doc_id"] for i in learned})], docs.select("doc_id").schema)
+        labels = labels.join(F.broadcast(fitted), "doc_id", "left_anti")
+    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    if sum(counts.values()) <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+        known = known.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    scored = score(known.select(F.struct("doc_id", "lang").alias("doc"), "text"), net, keep="doc").select("doc.*", F.floor(F.col("score") * STEPS).alias("step"))
+    rows = scored.join(labels, "doc_id").groupBy("lang", "toxic", "step").count().collect()
+    if rows:
+        langs, labelled, steps, n = map(np.array, zip(*rows))
+        _set_thresholds(net, langs, labelled, (steps + 0.5) / STEPS, n, share)
     return net
 
 

@@ -29,6 +29,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(values) == 4 and all(0 <= v <= 1 for v in values) and values[0] == values[1] == values[2]
 
 
+def test_a_language_with_few_toxic_rows_in_the_sample_gets_its_own_threshold(spark):
+    rows = [(i, text, "fr" if i % 3 == 0 and i % 10 == 0 or i % 7 == 1 else "en", toxic) for i, text, _, toxic in made_up_corpus(np.random.default_rng(6), 1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    assert {*toxicity.fit(df, df.select("doc_id", "toxic"), sample=150).thresholds} == {"en", "fr"}
+
+
 def test_training_needs_both_classes(spark):
     df = spark.createDataFrame([(1, "a", "en", 0)], "doc_id long, text string, lang string, toxic int")
     with pytest.raises(ValueError):
