@@ -38,6 +38,16 @@ class Rule:
         return f"{self.kind}/{self.version}"
 
 
+#: To the matching END line; without one, to the end of the headers and base64 lines. Line breaks may be escaped.
+_PRIVATE_KEY = re.compile(
+    r"""-----BEGIN\x20((?:[A-Z]+\x20)?)PRIVATE\x20KEY-----
+    (?: (?:(?!-----)[\s\S])*+ -----END\x20\1PRIVATE\x20KEY-----
+      | (?: (?:\s|\\[rn])*+ (?:Proc-Type|DEK-Info): [^\r\n\\]*+ )*+
+        (?: (?:\s|\\[rn])++ [A-Za-z0-9+/=]{16,}+ | [\t\x20]*+ (?:\r?\n|(?:\\r)?\\n) [\t\x20]*+ [A-Za-z0-9+/=]++ (?=[\t\x20]*+(?:[\r\n]|\\[rn]|\Z)) )*+
+    )""",
+    re.X,
+)
+
 #: In the order in which findings with the same start are listed.
 RULES = (
     Rule(
@@ -48,7 +58,7 @@ RULES = (
     ),
     Rule("access", 1, re.compile(r"AKIA[A-Z0-9]{12,}")),
     Rule("hex", 1, re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")),
-    Rule("private_key", 1, re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----")),
+    Rule("private_key", 2, _PRIVATE_KEY),
 )
 
 _FOUND = "array<struct<rule:string,kind:string,start:long,end:long>>"

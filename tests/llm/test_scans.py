@@ -37,6 +37,14 @@ def test_secrets_are_found_in_every_row(spark, tmp_path):
     assert got == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("end", ["-----END RSA PRIVATE KEY-----", ""])
+@pytest.mark.parametrize("line", ["\n", "\\n"])
+def test_a_private_key_is_found_with_its_body(end, line):
+    key = line.join(["-----BEGIN RSA PRIVATE KEY-----", "Q0/+" * 16, "Q0/+" * 16, "made=="] + [end] * bool(end))
+    text = f"see {key}\nplain words follow"
+    assert [(f["kind"], text[f["start"] : f["end"]]) for f in secret_scan.find(text) if f["kind"] == "private_key"] == [("private_key", key)]
+
+
 def test_only_unseen_blobs_and_rules_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
     versions = lambda *rows: spark.createDataFrame(rows, "path string, text string")
