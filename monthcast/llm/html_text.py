@@ -25,8 +25,11 @@ from pyspark.sql import types as T
 from monthcast.llm.labelled_pages import PAGES
 from monthcast.llm.text import slices
 
-#: Parts of a page that never show text of the article, with all they contain.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|title|template|noscript|textarea|select|button|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
+#: Starts of what never shows text of the article. Elements are hidden with all they contain.
+HIDDEN = re.compile(r"<(!--)|<svg\b[^<>]*/>|<(script|style|title|template|noscript|textarea|select|button|svg|iframe)(?=[\s/>])|<[!?][^>]*>", re.I)
+ENDS = {"!--": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I) for name in "script style title template noscript textarea select button svg iframe".split()}
+#: Hidden elements that hold other elements; without an end, only their tag is markup. Comments and raw text run to the end of the page.
+HOLDERS = frozenset("template select button svg".split())
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^<>]*)>")
 NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,10 +60,27 @@ class Page:
         return ["<" + self.tags[node], *words]
 
 
+def shown(html: str) -> str:
+    """The page without its hidden parts."""
+    parts, at, search, endless = [], 0, 0, set()
+    while start := HIDDEN.search(html, search):
+        name, stop = (start[1] or start[2] or "").lower(), start.end()
+        if name:
+            end = None if name in endless else ENDS[name].search(html, stop)
+            if end is None and name in HOLDERS:
+                endless.add(name)
+                search = stop
+                continue
+            stop = end.end() if end else len(html)
+        parts += [html[at : start.start()], " "]
+        at = search = stop
+    return "".join(parts) + html[at:]
+
+
 def parse(html: str) -> Page:
     """The page's block elements and text blocks. Any input gives a tree; stray closing tags are ignored."""
     page, open_nodes, parts = Page(), [0], []
-    source, at, links = HIDDEN.sub(" ", html), 0, 0
+    source, at, links = shown(html), 0, 0
 
     def text(piece: str) -> None:
         parts.append(piece)
@@ -91,7 +111,7 @@ def parse(html: str) -> Page:
             if name in (page.tags[n] for n in open_nodes[:0:-1]):
                 while page.tags[open_nodes.pop()] != name:
                     pass
-        elif name not in EMPTY and name != "html":
+        elif name not in EMPTY and name not in ("html", "head"):
             while page.tags[open_nodes[-1]] in CLOSED_BY.get(name, {"p"}):
                 open_nodes.pop()
             page.parents.append(open_nodes[-1])

@@ -115,6 +115,13 @@ def test_main_text_of_pages(spark):
     assert len(got) == 5 and texts[1, "u"] == "Tom & Ann\nOne two\nthree four\nfive" and texts[2, None] == ""
 
 
+def test_pages_with_elements_left_open_keep_their_article():
+    article = "<article><h1>Tom</h1><p>One two three</p></article>"
+    for before in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", '<svg class="x"/>', "<svg />"):
+        assert html_text.main_text(f"<html>{before}{article}") == "Tom\nOne two three"
+    assert html_text.main_text(f"{article}<script>var a = 1; <p>no</p>") == "Tom\nOne two three"
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     import itertools
 
