@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import html_text, packing, personal_data, secret_scan, simhash, substring_dedup, toxicity, vector_search, word_bpe
+from monthcast.llm import html_text, packing, personal_data, secret_scan, simhash, substring_dedup, token_counts, toxicity, vector_search, word_bpe
 from monthcast.session import new_run_dir
 from monthcast.sources.tables import read_table
 
@@ -94,3 +94,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     return html_text.extract(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Size and token count of every document, and whether it is over 512 tokens.
+
+    ``cache`` is a folder of counts from earlier runs, which this run uses and adds to; by default
+    the run starts a new one.
+    """
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), cache or new_run_dir(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
