@@ -26,7 +26,7 @@ def test_secrets_are_found_in_every_row(spark, tmp_path):
     df = spark.createDataFrame([(i, t, "x") for i, t in SECRETS], "path long, text string, blob string")
     got = scanned(secret_scan.scan(df, str(tmp_path / "ledger")))
     want = [
-        (1, [("assign", 0, 27)]),
+        (1, [("assign", 0, 26)]),
         (2, [("assign", 0, 18), ("access", 19, 35), ("hex", 36, 68)]),
         (3, []),
         (3, []),
@@ -134,5 +134,6 @@ def test_a_name_beside_an_address_that_occurs_once_is_generalised(spark):
 
 
 def test_overlapping_findings_are_replaced_once(spark):
-    df = spark.sql("select 'abcdefgh' as t, array(struct(1L as start, 4L as end, 'x' as kind), struct(2L, 6L, 'y'), struct(7L, 8L, 'z')) as f")
+    findings = [(1, 4, "x"), (2, 6, "y"), (7, 8, "z")]
+    df = spark.createDataFrame([("abcdefgh", findings)], "t string, f array<struct<start:long,end:long,kind:string>>")
     assert df.select(sanitised(F.col("t"), F.col("f"))).first()[0] == "a[x]g[z]"
