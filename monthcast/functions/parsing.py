@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# '.' followed by digits), and an optional exponent, with nothing around it. Patterns end
+# A plain decimal number: optional sign, digits with an optional fraction, of which the
+# point alone may stand (or a '.' followed by digits), and an optional exponent, with nothing around it. Patterns end
 # with \z because $ would also allow a line break after the value.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A year and month: four digits, '-', then month 1 to 12 with an optional leading zero.
 YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"

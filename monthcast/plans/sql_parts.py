@@ -6,7 +6,7 @@ views under their names, and the tests compare it with the Spark jobs.
 from __future__ import annotations
 
 # Plain decimal number text (same rule as the Spark parser).
-NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 YEAR_MONTH_RE = r"[0-9]{4}-(0?[1-9]|1[0-2])"
 DATE_LIKE_RE = r"[0-9]{2,4}[-/][0-9]{1,2}"
 

@@ -13,11 +13,11 @@ def _one_col(spark, values, expr, dtype="string"):
 
 def test_parse_number_accepts_plain_numbers_only(spark):
     # dirty amount texts made up for the test
-    values = ["12.5", "-3", "1e3", "123450e-2", "+4", ".5", "0", "-0.0",
+    values = ["12.5", "-3", "1e3", "123450e-2", "+4", ".5", "0", "-0.0", "12.", "12.e3", ".",
               "1,200.50", "$5.00", "NaN", "N/A", "12d", "", None, " 12", "12 ", "1e", "e3", "--1", "Infinity"]
     got = _one_col(spark, values, parse_number)
-    assert got[:8] == [12.5, -3.0, 1000.0, 1234.5, 4.0, 0.5, 0.0, -0.0]
-    assert got[8:] == [None] * 13
+    assert got[:10] == [12.5, -3.0, 1000.0, 1234.5, 4.0, 0.5, 0.0, -0.0, 12.0, 12000.0]
+    assert got[10:] == [None] * 14
 
 
 def test_year_month_reads_both_widths_and_rejects_others(spark):

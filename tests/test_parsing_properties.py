@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from monthcast.functions import lenient_date, parse_number
 
-NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def _mk(y, m, d):
@@ -53,7 +53,7 @@ date_text = st.one_of(
 )
 # amount texts, valid and corrupted, made up for the test
 number_text = st.one_of(
-    st.from_regex(r"[+-]?[0-9]{1,6}(\.[0-9]{1,3})?([eE][+-]?[0-9]{1,2})?", fullmatch=True),
+    st.from_regex(r"[+-]?[0-9]{1,6}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})?", fullmatch=True),
     st.text(alphabet="0123456789.,$eE+- dNa", max_size=10),
     st.none(),
 )
