@@ -213,6 +213,9 @@ def predict(df: DataFrame, forecaster: Forecaster, warn: bool = True, probabilit
     model = PipelineModel(forecaster.model.stages[:-1] + [stage])
     scored = model.transform(prepared)
     out = [F.col(c) for c in df.columns]
+    if "probability" in scored.columns:  # a class is no answer to a feature that isn't a number
+        nan = F.exists(vector_to_array("_features"), F.isnan)
+        scored = scored.withColumn("_complete", F.col("_complete") & ~nan)
     out.append(F.when(F.col("_complete"), F.col("prediction").cast("double")).alias("prediction"))
     if probabilities and "probability" in scored.columns:
         n_classes = getattr(stage, "numClasses", 2)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -319,6 +320,23 @@ def class_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.select("RequestID", "Category", "Period", "prediction", "prob_0", "prob_1")
 
 
+def sales_rise_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every scoring request with the class and probabilities of a rise in sales on the month before.
+
+    The classifier is a random forest: its probabilities are finite for any feature value. It learns from
+    the training months, is saved, and scores the requests as the forecaster does.
+    """
+    out_dir = out_dir or new_run_dir(spark, "sales_rise_probabilities")
+    prep = prepare(spark, data_dir)
+    rise = F.col("label") > F.col("features")[prep.spec.features.index("lag_1")]
+    # Named classes, so that months of nothing but rises still give a classifier of two classes.
+    matrix = prep.matrix.withColumn("label", rise.cast("double")).withMetadata("label", {"ml_attr": {"type": "nominal", "vals": ["0", "1"]}})
+    model = fit_regressor(training_frame(matrix), estimator=RandomForestClassifier(numTrees=50, maxDepth=5, seed=42))
+    path = Forecaster(prep.spec, model).save(f"{out_dir}/classifier", spark)
+    written = score_requests(spark, scoring_requests(spark, data_dir), path, f"{out_dir}/scored")
+    return written.select(*(f.name for f in SCORING_REQUESTS_SCHEMA.fields), "prediction", "prob_0", "prob_1", "row_index")
+
+
 def train_and_evaluate_by_product(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
     """The same forecaster per product series (no indicators): holdout RMSE per product and overall.
 

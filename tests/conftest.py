@@ -4,8 +4,11 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from monthcast.model.forecaster import GBT_PARAMS
+from monthcast.plans import forecast_jobs
 from monthcast.session import local_session
 
+FEW_TREES = GBT_PARAMS | {"maxIter": 3}
 TABLES = ("order_lines", "store_ledger", "scoring_requests")
 
 
@@ -40,3 +43,15 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
+
+
+@pytest.fixture(scope="module")
+def run(spark, sf_small):
+    """A small model in place of the one that jobs on the small tables would train."""
+    key = forecast_jobs.run_key(spark, sf_small)
+    before = forecast_jobs._RUNS.get(key)
+    forecast_jobs._RUNS[key] = forecast_jobs.train(spark, sf_small, params=FEW_TREES)
+    yield forecast_jobs._RUNS[key]
+    forecast_jobs._RUNS.pop(key)
+    if before:
+        forecast_jobs._RUNS[key] = before
