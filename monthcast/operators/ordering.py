@@ -1,50 +1,42 @@
 """A contiguous 0-based row index in a global sort order, computed in parallel.
 
-``row_number()`` over an unpartitioned window would pull every row into one
-task. Here rows are cut into value ranges at approximate quantiles of the sort
-key, every range is numbered by its own window partition, and each range's
-offset is the count of rows in the ranges before it. Only the range bounds and
-per-range counts (one number per range) reach the driver.
+``row_number()`` over an unpartitioned window would pull every row into one task. Here
+rows are range-partitioned on the sort keys and sorted inside each partition, which
+numbers them there; a partition's offset is the number of rows in those before it. Only
+these counts (one per partition) reach the driver. Rows with equal keys are spread over
+partitions too, so a key that holds much of the table does no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest relative rank error of the quantiles used as range bounds; half a range where ranges are finer.
-BOUND_ERROR = 0.001
+from monthcast.session import checkpointed
 
+# monotonically_increasing_id() holds the partition above these bits, and the row's place in it below.
+PLACE_BITS = 33
 
-def with_row_index(
-    df: DataFrame,
-    order_by: str,
-    name: str = "row_index",
-    ranges: int | None = None,
-    tie_breakers: tuple[str, ...] = (),
-) -> DataFrame:
-    """``df`` plus ``name``: position 0..n-1 in ascending ``order_by`` (then ``tie_breakers``).
 
-    ``order_by`` must be numeric. Range bounds only need to be monotone in the key,
-    so an approximate quantile is enough; the numbering itself is exact.
+def with_row_index(df: DataFrame, order_by: str | Column | list[str | Column], name: str = "row_index", ranges: int | None = None) -> DataFrame:
+    """``df`` plus ``name``: position 0..n-1 in the order of the given keys, which may be of any sortable type.
+
+    Nulls come first unless a key says otherwise (``F.col("x").desc()``, ``asc_nulls_last()``). ``ranges``
+    is the number of partitions to number side by side.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(b for b in df.approxQuantile(order_by, probs, min(BOUND_ERROR, 0.5 / ranges)) if b is not None)) if probs else []
-    key = F.col(order_by).cast("double")
-    if bounds:
-        arr = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b <= key))
-    else:
-        bucket = F.lit(0)
-    bucketed = df.withColumn("_range", bucket)
-    counts = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
-    offsets, running = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
-    w = Window.partitionBy("_range").orderBy(order_by, *tie_breakers)
-    return bucketed.withColumn(name, offset + F.row_number().over(w) - 1).drop("_range")
+    keys = order_by if isinstance(order_by, list) else [order_by]
+    keys = [F.col(k).asc() if isinstance(k, str) else k for k in keys]
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = [*keys, F.col("_tie")]
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # Written once: range bounds come from a sample, and another run might cut elsewhere.
+    placed = checkpointed(ranged.drop("_tie").withColumn("_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("_id", PLACE_BITS).cast("int")
+    counts = {r["p"]: r["count"] for r in placed.groupBy(partition.alias("p")).count().collect()}
+    offsets, before = [], 0
+    for i in range(max(counts, default=-1) + 1):
+        offsets.append(F.lit(before).cast("bigint"))
+        before += counts.get(i, 0)
+    if not offsets:
+        return placed.withColumnRenamed("_id", name)
+    return placed.withColumn(name, F.get(F.array(*offsets), partition) + F.col("_id").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))).drop("_id")

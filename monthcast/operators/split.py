@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.operators.ordering import with_row_index
+
 # Share of months held out, and the most months ever held out.
 TEST_FRACTION = 0.2
 MAX_TEST_MONTHS = 6
@@ -111,12 +113,11 @@ def indicator_name(level: str, prefix: str = "Category_") -> str:
 def levels_table(features: DataFrame, key: str = "category", prefix: str = "Category_") -> DataFrame:
     """category, level_index, dropped (first level), indicator_column (NULL when dropped), for any number of levels.
 
-    Only the distinct level names are numbered, in code-point order.
+    The distinct level names are numbered in code-point order, in ranges side by side.
     """
-    index = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("category")) - 1
-    numbered = features.select(F.col(key).alias("category")).distinct().withColumn("level_index", index.cast("int"))
+    numbered = with_row_index(features.select(F.col(key).alias("category")).distinct(), "category", "level_index")
     first = F.col("level_index") == 0
-    return numbered.select("category", "level_index", first.alias("dropped"), F.when(~first, F.concat(F.lit(prefix), "category")).alias("indicator_column"))
+    return numbered.select("category", F.col("level_index").cast("int").alias("level_index"), first.alias("dropped"), F.when(~first, F.concat(F.lit(prefix), "category")).alias("indicator_column"))
 
 
 def with_indicator_columns(table: DataFrame, levels: list[str], key: str = "category") -> DataFrame:

@@ -217,7 +217,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORED_COLUMNS = [f.name for f in SCORING_REQUESTS_SCHEMA.fields] + ["prediction", "row_index"]
 
 
-def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, out_path: str, order_by: str = "RequestID") -> DataFrame:
+def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, out_path: str, order_by: str | list[str] = "RequestID") -> DataFrame:
     """Score a request table with a saved forecaster and write it with a leading row index.
 
     Missing model features are scored as 0 (with one warning naming them);

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from monthcast.operators.distribution import approx_quartiles, box_stats, outliers
@@ -84,3 +85,13 @@ def test_row_index_with_repeated_and_null_keys(spark):
     by_key = sorted((r["row_index"], r["id"]) for r in got)
     keys = [k for _, k in by_key]
     assert keys == [None, None, 1, 3, 3, 5, 5, 5, 9]
+
+
+def test_row_index_by_text_and_compound_keys(spark):
+    rng = random.Random(12)
+    rows = [(rng.choice(["é", "e", "Z", "", "zz", None]) if i % 3 else "hot", rng.randint(0, 9), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, n int, id int").repartition(5)
+    order = lambda r: (r[0] is not None, (r[0] or "").encode(), -r[1])
+    got = sorted(with_row_index(df, ["name", F.col("n").desc()], "place", ranges=7).collect(), key=lambda r: r["place"])
+    assert [r["place"] for r in got] == list(range(3000)) and len({r["id"] for r in got}) == 3000
+    assert [order(r) for r in got] == sorted(map(order, rows))
