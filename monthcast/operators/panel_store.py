@@ -56,7 +56,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int, int]:
+def commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int, int]:
     """(complete commits from the latest full snapshot on, highest commit number in any state,
     complete commits written since that snapshot)."""
     fs, hpath = _fs(spark, path)
@@ -84,7 +84,7 @@ def _commit_numbers(spark: SparkSession, path: str) -> tuple[list[int], int, int
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Every row of the complete commits from the latest full snapshot on, with its ``commit`` number."""
-    complete, _, _ = _commit_numbers(spark, path)
+    complete, _, _ = commit_numbers(spark, path)
     if not complete:
         return spark.createDataFrame([], STORED_SCHEMA)
     paths = [f"{path}/commit={n}" for n in complete]
@@ -136,7 +136,7 @@ def merge(spark: SparkSession, incoming: DataFrame, path: str, mode: str = "add"
         return 0
     if not touched:  # nothing readable was loaded: a row without a month records the position
         incoming = spark.range(1).select(*(F.lit(None).cast(STORED_SCHEMA[c].dataType).alias(c) for c in PANEL_COLUMNS))
-    complete, highest, since_snapshot = _commit_numbers(spark, path)
+    complete, highest, since_snapshot = commit_numbers(spark, path)
     snapshot = bool(complete) and since_snapshot + 1 >= SNAPSHOT_EVERY
     if not complete or not touched:
         merged, snapshot = incoming, False

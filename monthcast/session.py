@@ -81,3 +81,10 @@ def checkpointed(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, job: str):
+    """``df`` written as Parquet under the work folder and read back: computed once, and compact to read again."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,8 @@ twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +26,12 @@ from monthcast.operators.records import exact_sum, sales_records
 from monthcast.plans import sql_parts as Q
 from monthcast.session import new_run_dir
 from monthcast.sources.roles import resolve_roles
-from monthcast.sources.tables import ORDER_LINES_SCHEMA, table_path
+from monthcast.sources.tables import ORDER_LINES_SCHEMA, order_lines
 
 # Input of one micro-batch; at least one file is always read.
 BATCH_BYTES = 64 * 2**30
+# Deliveries that a replayed table is cut into.
+DELIVERIES = 4
 
 
 def panel_updates(stream: DataFrame) -> DataFrame:
@@ -78,16 +82,36 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, panel_path: str,
         raise query.exception()
 
 
+def replay(spark: SparkSession, lines: DataFrame, landing_dir: str, deliveries: int = DELIVERIES) -> Iterator[int]:
+    """Deliver a table of order lines again, in the order in which they were loaded.
+
+    The table is cut at quantiles of LoadedAt, in one pass. Each step of the iterator moves the next
+    delivery, as a folder of its own, into ``landing_dir`` and returns its number; every row in it was
+    loaded no earlier than those delivered before.
+    """
+    loaded = F.unix_micros(F.col("LoadedAt").cast("timestamp"))
+    bounds = lines.agg(F.percentile_approx(loaded, [i / deliveries for i in range(1, deliveries)], 1000)).first()[0] or []
+    later = sum((F.coalesce((loaded >= b).cast("int"), F.lit(0)) for b in sorted({*bounds})), F.lit(0))
+    staged = f"{landing_dir}-staged"
+    lines.withColumn("delivery", later).write.partitionBy("delivery").parquet(staged)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(landing_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(landing_dir))
+    for number in range(len({*bounds}) + 1):
+        if fs.exists(path(f"{staged}/delivery={number}")):
+            fs.rename(path(f"{staged}/delivery={number}"), path(f"{landing_dir}/{number}"))
+            yield number
+
+
 def monthly_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order_lines table's own files into a new stored panel and return the panel.
+    """Stream the order lines, in the order they were loaded, into a new stored panel and return the panel.
 
-    The stream is started a second time from its checkpoint, as after a stop, and picks up whatever
-    files came since; what it has read before isn't counted again.
+    The stream stops after each delivery and starts again from its checkpoint for the next; what it has
+    read before isn't counted again.
     """
     run = new_run_dir(spark, "monthly_sales_stream")
-    source = table_path(data_dir, "order_lines") + "*"  # as a pattern, a table may be one file or a folder of files
-    for _ in range(2):
-        run_until_caught_up(spark, source, f"{run}/panel", f"{run}/checkpoint")
+    for _ in replay(spark, order_lines(spark, data_dir), f"{run}/landing"):
+        run_until_caught_up(spark, f"{run}/landing/*", f"{run}/panel", f"{run}/checkpoint")
     return panel_store.read_panel(spark, f"{run}/panel")
 
 

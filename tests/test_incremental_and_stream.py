@@ -10,6 +10,7 @@ from monthcast.plans.common import category_panel
 from monthcast.plans.incremental_jobs import merge_loaded_rows, monthly_panel_upsert
 from monthcast.sources.tables import ORDER_LINES_SCHEMA, order_lines
 from monthcast.streaming import run_until_caught_up
+from monthcast.streaming.panel_stream import replay
 
 from helpers import assert_same_rows, spark_rows
 
@@ -98,3 +99,14 @@ def test_snapshots_bound_what_readers_read(spark, monkeypatch):
     assert got == expected
     commits = sorted({r["commit"] for r in panel_store.read_store(spark, f"{folder}/p").select("commit").collect()})
     assert commits[0] > 0 and len(commits) <= 3
+
+
+def test_replayed_deliveries_come_in_load_order(spark, sf_small, tmp_path):
+    lines, landing = order_lines(spark, sf_small), str(tmp_path / "landing")
+    last, seen = None, 0
+    for number in replay(spark, lines, landing, deliveries=3):
+        rows = spark.read.schema(lines.schema).parquet(f"{landing}/{number}")
+        first, newest, n = rows.agg(F.min("LoadedAt"), F.max("LoadedAt"), F.count("*")).first()
+        assert last is None or first >= last
+        last, seen = newest, seen + n
+    assert number == 2 and seen == lines.count()
