@@ -5,6 +5,9 @@ A node's tag, its class words and how much of its text is links speak for one or
 mostly follows its parent. Both kinds of evidence are learned from labelled pages. Passing
 messages from the leaves to the root and back gives each node's exact marginal; blocks of nodes that more
 likely than not belong to the article are its text.
+
+What holds the title and most of the page's text is about the whole page: its class words ("comments-open",
+"has-sidebar") describe the layout, not the node, and play no part.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
-from math import exp
+from math import exp, log, log1p
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +33,8 @@ HIDDEN = re.compile(r"<(!--)|<svg\b[^<>]*/>|<(script|style|title|template|noscri
 ENDS = {"!--": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I) for name in "script style title template noscript textarea select button svg iframe".split()}
 #: Hidden elements that hold other elements; without an end, only their tag is markup. Comments and raw text run to the end of the page.
 HOLDERS = frozenset("template select button svg".split())
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^<>]*)>")
+#: A tag's name and attributes; quoted values may hold < and >.
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>""")
 NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -49,12 +53,38 @@ class Page:
     linked: list[int] = field(default_factory=lambda: [0])
     length: list[int] = field(default_factory=lambda: [0])
     blocks: list[tuple[int, str]] = field(default_factory=list)
+    titled: set[int] = field(default_factory=set)
+    share: list[float] = field(default_factory=list)
+
+    def total(self) -> None:
+        """Add up text, links and title of each node with those inside it; ``share`` is of its own text."""
+        whole = sum(self.length) or 1
+        self.share = [length / whole for length in self.length]
+        title = next((self.tags.index(tag) for tag in ("h1", "h2", "h3") if tag in self.tags), 0)
+        while title > 0:
+            self.titled.add(title)
+            title = self.parents[title]
+        for node in range(len(self.tags) - 1, 0, -1):
+            self.length[self.parents[node]] += self.length[node]
+            self.linked[self.parents[node]] += self.linked[node]
+
+    def wraps(self, node: int) -> bool:
+        """Whether a node holds the title and half of the page's running text, or without a title nearly all of it."""
+        return self.running(node) >= (0.5 if node in self.titled else 0.9)
+
+    def running(self, node: int) -> float:
+        """The share of the page's unlinked text that a node holds."""
+        return (self.length[node] - self.linked[node]) / max(1, self.length[0] - self.linked[0])
 
     def features(self, node: int) -> list[str]:
         """What is known of a node: its tag, its class and id words (or that it has none), and its share of linked text."""
+        if self.wraps(node):
+            return ["<" + self.tags[node], "*wrapper"]
         words = [w.lower() for found in NAMES.findall(self.attributes[node]) for w in WORD.findall("".join(found))] if self.attributes[node] else []
         if not words:
             words.append("*unnamed")
+        if self.running(node) >= 0.5:
+            words.append("*most")
         if self.length[node]:
             words.append("*linked" if 2 * self.linked[node] > self.length[node] else "*plain")
         return ["<" + self.tags[node], *words]
@@ -123,6 +153,7 @@ def parse(html: str) -> Page:
     if at < len(source):
         text(source[at:])
     end_block()
+    page.total()
     return page
 
 
@@ -130,47 +161,57 @@ def parse(html: str) -> Page:
 ARTICLE, OTHER, INSIDE = STATES = (0, 1, 2)
 
 
-def _scaled(values: list[float]) -> list[float]:
-    total = sum(values)
-    return [v / total for v in values]
-
-
 @dataclass
 class TreeModel:
-    """follows[p][c]: potential of a child's state c under a parent's state p. leans: how far a feature speaks for each state."""
+    """The potentials of a page's tree, from the features of each node.
+
+    In the article, a child starts something else with odds of exp(``begins``). Inside of something else,
+    everything belongs to it; there, a node's potential is exp(``inside``), in proportion to its share of the
+    page's text, so that a long list of comments has no more say than a short one.
+    """
 
-    follows: list[list[float]]
-    leans: dict[str, list[float]]
+    start: float
+    begins: dict[str, float] = field(default_factory=dict)
+    inside: dict[str, float] = field(default_factory=dict)
 
-    def marginals(self, page: Page) -> list[list[float]]:
-        """The probability of each node to be in each state, given all evidence on the page."""
+    def evidence(self, page: Page, node: int) -> tuple[float, float]:
+        """The log odds that a node starts something else, and its log potential inside of such a thing."""
+        features = page.features(node)
+        return self.start + sum(self.begins.get(f, 0.0) for f in features), page.share[node] * sum(self.inside.get(f, 0.0) for f in features)
+
+    def marginals(self, page: Page) -> list[tuple[float, float, float]]:
+        """The probability of each node to be in each state, given all evidence on the page.
+
+        Messages are logarithms, so any number of nodes can add to them. ``article`` and ``rest`` sum up
+        what a node's children say of it as part of the article and of something else; ``up`` is its own
+        message to a parent in the article.
+        """
         n = len(page.tags)
-        up: list[list[float]] = []
-        for node in range(n):
-            own = [1.0, 1.0, 1.0] if node else [1.0, 0.0, 0.0]
-            for feature in page.features(node):
-                if feature in self.leans:
-                    own = _scaled([x * y for x, y in zip(own, self.leans[feature])])
-            up.append(own)
-        to_parent = up[:]
+        article, rest, up, other = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
         for node in range(n - 1, 0, -1):
-            to_parent[node] = _scaled([sum(f * x for f, x in zip(row, up[node])) for row in self.follows])
+            odds, inside = self.evidence(page, node)
+            other[node] = odds + rest[node]
+            up[node] = _log_sum(article[node], other[node])
             parent = page.parents[node]
-            up[parent] = _scaled([x * y for x, y in zip(up[parent], to_parent[node])])
-        belief = up[:]
+            article[parent] += up[node] - _log_sum(0.0, odds)
+            rest[parent] += inside + rest[node]
+        belief = [(1.0, 0.0, 0.0)] * n
         for node in range(1, n):
-            # What the parent believes without this child, passed down to the child's own evidence.
-            rest = [b / m for b, m in zip(belief[page.parents[node]], to_parent[node])]
-            belief[node] = _scaled([up[node][c] * sum(r * row[c] for r, row in zip(rest, self.follows)) for c in STATES])
+            around = belief[page.parents[node]][ARTICLE]
+            belief[node] = around * exp(article[node] - up[node]), around * exp(other[node] - up[node]), 1.0 - around
         return belief
 
 
+def _log_sum(a: float, b: float) -> float:
+    """log(exp(a) + exp(b))"""
+    return max(a, b) + log1p(exp(-abs(a - b)))
+
+
 def train(pages: tuple[str, ...] = PAGES, rounds: int = 200, rate: float = 0.3, decay: float = 0.02) -> TreeModel:
     """Fit the model to pages where data-skip marks what starts something else than the article.
 
-    How often something else starts is counted. The features' weights for it climb the likelihood of the
-    marked states, whose gradient is the difference between them and the model's marginals. Inside of
-    something else features say nothing, so a long list of comments weighs no more than a short one.
+    How often something else starts is counted. The features' weights climb the likelihood of the marked
+    states: its gradient is the difference between what the marks show and what the model expects.
     """
     labelled, counts = [], Counter()
     for page in map(parse, pages):
@@ -179,19 +220,22 @@ def train(pages: tuple[str, ...] = PAGES, rounds: int = 200, rate: float = 0.3,
             parent = states[page.parents[node]]
             states.append(INSIDE if parent != ARTICLE else OTHER if "data-skip" in page.attributes[node] else ARTICLE)
         counts.update(states)
-        labelled.append((page, states))
-    follows = [[1.0, counts[OTHER] / counts[ARTICLE], 0.0], [0.0, 0.0, 1.0], [0.0, 0.0, 1.0]]
-    weights = {f: 0.0 for page, _ in labelled for node in range(len(page.tags)) for f in page.features(node)}
-    model = TreeModel(follows, {})
+        labelled.append((page, states, [page.features(node) for node in range(len(page.tags))]))
+    model = TreeModel(log(counts[OTHER] / counts[ARTICLE]))
     for _ in range(rounds):
-        model.leans = {f: [1.0, exp(w), 1.0] for f, w in weights.items()}
-        slopes = {f: -decay * w for f, w in weights.items()}
-        for page, states in labelled:
-            for node, belief in enumerate(model.marginals(page)):
-                for feature in page.features(node):
-                    slopes[feature] += (states[node] == OTHER) - belief[OTHER]
-        for feature, slope in slopes.items():
-            weights[feature] += rate * slope
+        begins, inside = ({f: -decay * w for f, w in weights.items()} for weights in (model.begins, model.inside))
+        for page, states, features in labelled:
+            belief = model.marginals(page)
+            for node in range(1, len(states)):
+                odds, _ = model.evidence(page, node)
+                chance, parent = 1 / (1 + exp(-odds)), page.parents[node]
+                in_article = (states[parent] == ARTICLE) - belief[parent][ARTICLE]
+                for f in features[node]:
+                    begins[f] = begins.get(f, 0.0) + (states[node] == OTHER) - belief[node][OTHER] - chance * in_article
+                    inside[f] = inside.get(f, 0.0) + page.share[node] * ((states[node] == INSIDE) - belief[node][INSIDE])
+        for weights, slopes in ((model.begins, begins), (model.inside, inside)):
+            for f, slope in slopes.items():
+                weights[f] = weights.get(f, 0.0) + rate * slope
     return model
 
 

@@ -122,6 +122,49 @@ def test_pages_with_elements_left_open_keep_their_article():
     assert html_text.main_text(f"{article}<script>var a = 1; <p>no</p>") == "Tom\nOne two three"
 
 
+# Layouts that no training page has, made up for the test. Lines of the article begin with +.
+NEW_LAYOUTS = [
+    """<body class="node-type-story sidebar-second"><div id="skip-link"><a href="#m">Skip to content</a></div><div id="page-wrapper"><div id="header"><div class="section"><a href="/">Harbour</a></div></div>
+    <div id="main-wrapper"><div id="content" class="column"><h1 class="title">+Boats</h1><div class="region region-content"><div class="node node-story"><div class="content"><div class="field field-name-body"><p>+The fleet is back.</p><p>+All <a href="/c">crews</a> are well.</p></div></div>
+    <ul class="links inline"><li><a href="/l">Log in to comment</a></li></ul></div></div></div><div id="sidebar-second" class="column sidebar"><div class="block block-poll"><h2>Poll</h2><p>Do you sail?</p></div></div></div><div id="footer"><p>Run by the port</p></div></div></body>""",
+    """<body><div class="header-outer"><div class="header-inner"><a href="/">My boat</a></div></div><div class="main-outer"><div class="post-outer"><h3 class="post-title">+Boats</h3><div class="post-body entry-content"><p>+The fleet is back.</p><p>+All crews are well and rest at home.</p><div class="ad-box"><p>Cheap sails</p></div><p>+Tomorrow they paint.</p></div></div>
+    <div class="comments" id="comments"><h4>1 comment</h4><p>Great news</p></div></div><div class="footer-outer"><p>Powered by wind</p></div></body>""",
+    """<body><header class="md-header"><nav><a href="/">Sails</a></nav></header><div class="md-container"><main class="md-main"><div class="md-sidebar"><nav><ul><li><a href="/k">Knots</a></li></ul></nav></div><div class="md-content"><article class="md-content__inner"><h1>+Knots</h1><p>+Take the rope.</p><pre>+over, under</pre><ol><li>+Pull.</li></ol></article></div></main>
+    <footer class="md-footer"><div>Made with care</div></footer></div></body>""",
+    """<body class="home-2 with-banner"><div class="topnav"><a href="/1">One</a><a href="/2">Two</a></div><div class="story-page"><h1>+Boats</h1><h2>+The fleet is back</h2><div><p>+All crews are well.</p><form action="/s"><p>Send a tip</p></form><p>+They rest at home.</p></div></div><aside><p>Weather: mild</p></aside><div class="cookie-consent"><p>Accept cookies?</p></div></body>""",
+    """<div id="container"><div id="nav"><ul><li><a href="/">Start</a></li></ul></div><div id="article"><h1>+Boats</h1>+The fleet is back.<br>All crews are well.<p>+They rest at home.</p></div><div id="ads"><p>Cheap sails</p></div><div id="footer">2020</div></div>""",
+]
+
+
+def test_layouts_kept_out_of_training():
+    model, right, total = html_text.train(), 0, 0
+    for layout in NEW_LAYOUTS:
+        page = html_text.parse(layout)
+        for (node, block), belief in ((b, model.marginals(page)[b[0]]) for b in page.blocks):
+            total += 1
+            right += (belief[html_text.ARTICLE] > 0.5) == block.startswith("+")
+    assert right / total >= 0.9
+
+
+def test_a_layout_s_names_never_cost_the_article():
+    article = "<article><h1>Tom</h1><p>One two three.</p></article>"
+    for names in ("single single-post comments-open", "page header-fixed", "has-sidebar footer-dark ads-on"):
+        assert html_text.main_text(f'<body class="{names}">{article}</body>') == "Tom\nOne two three."
+    assert html_text.main_text('<main class="page-with-sidebar"><p>One two three.</p></main>') == "One two three."
+
+
+def test_forms_and_quoted_brackets():
+    assert html_text.main_text("<article><p>Body.</p><form><p>Your name</p></form></article>") == "Body."
+    assert html_text.main_text("<h1 title='a > b'>x</h1><p title=\"<b>\" class=c>y</p>") == "x\ny"
+    assert "z" in html_text.main_text("<p title='a>z</p>")
+
+
+@pytest.mark.parametrize("block", ["<div class=ad>Buy</div>", "<p>Buy</p>", "<div class=comment><p>No</p></div>"])
+def test_thousands_of_similar_blocks(block):
+    text = html_text.main_text("<body><article><h1>Tom</h1><p>One two three.</p></article>" + block * 5000)
+    assert text.startswith("Tom\nOne two three.") and (text.count("\n") == 1) == ("class" in block)
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     import itertools
 
@@ -130,10 +173,10 @@ def test_marginals_equal_the_sum_over_all_labellings():
     total, article = 0.0, [0.0] * len(page.tags)
     for states in itertools.product(html_text.STATES, repeat=len(page.tags)):
         weight = float(states[0] == html_text.ARTICLE)
-        for node, state in enumerate(states):
-            weight *= model.follows[states[page.parents[node]]][state] if node else 1
-            for feature in page.features(node):
-                weight *= model.leans.get(feature, [1, 1, 1])[state]
+        for node, state in list(enumerate(states))[1:]:
+            odds, inside = map(np.exp, model.evidence(page, node))
+            in_article = [1 / (1 + odds), odds / (1 + odds), 0]
+            weight *= (in_article if states[page.parents[node]] == html_text.ARTICLE else [0, 0, inside])[state]
         total += weight
         article = [a + weight * (s == html_text.ARTICLE) for a, s in zip(article, states)]
-    assert np.allclose([b[html_text.ARTICLE] for b in model.marginals(page)], [a / total for a in article])
+    assert 0 < min(article) < total and np.allclose([b[html_text.ARTICLE] for b in model.marginals(page)], [a / total for a in article])
