@@ -2,9 +2,13 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Other words of the same text
 can give the same person away: a name that occurs only in texts with one address is as good as the address.
-How much a term reveals of an entity is the information they share, over the entity's own information,
-estimated from all texts of the corpus, copies counted once. Terms above one threshold are generalised,
-above a second one removed, wherever they stand in a text that holds the entity.
+Who knows a term still lacks some information to tell the entity: minus the logarithm of how likely a text
+with the term holds the entity, estimated from all texts of the corpus, copies counted once. Terms that
+leave at most one bit are generalised and those that leave next to nothing are removed, wherever they stand
+in a text that holds the entity. The estimate doesn't depend on how many other texts there are.
+
+A term has to be written like a name somewhere in the text: with a capital inside a sentence. So what is
+merely rare stays.
 
 Runs on SQL functions only. The patterns use possessive quantifiers and start only where a run of
 characters does, so that a long run costs time in proportion to its length.
@@ -29,7 +33,11 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = r"[\p{L}\p{N}]{3,}+"
 
-GENERALISE, REMOVE = 0.7, 0.9
+#: A word with a capital that doesn't begin a sentence.
+NAME = r"(?<=[\p{Ll}\p{N},;:)]\x20)\p{Lu}[\p{L}\p{N}]{2,}+"
+
+#: Bits that a term leaves open, at most, to be generalised or removed.
+GENERALISE, REMOVE = 1.0, 0.3
 #: Largest table sent to every task; a larger one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -67,9 +75,9 @@ def _patterned(docs: DataFrame) -> DataFrame:
     return each.select(*docs.columns, F.sort_array(F.concat(*PATTERNS)).alias("findings"))
 
 
-def _terms(text: str) -> Column:
+def _terms(text: str, pattern: str = TERM) -> Column:
     """Hashes of a text's distinct terms, in lower case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), lambda word: F.xxhash64(F.lower(word))))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda word: F.xxhash64(F.lower(word))))
 
 
 def _sent(table: DataFrame) -> DataFrame:
@@ -78,37 +86,34 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _share(n_both: Column, total: int) -> Column:
-    """How much of an entity's information a term discloses, from the numbers of texts with either and with both.
+def _open(n_both: Column) -> Column:
+    """The bits that a term leaves open about an entity, from the numbers of texts with both and with the term.
 
-    How likely a text with the term has the entity is estimated as if one more text had the term, and the
-    entity as often as any text has it. So a few texts prove less than many, but rare entities take part.
+    It is estimated as if one more text had the term without the entity, so a few texts prove less than many.
     """
-    usual = F.col("n_entity") / F.lit(float(total))
-    likely = (n_both + usual) / (F.col("n_term") + 1)
-    return F.when(usual < 1, F.log(likely / usual) / -F.log(usual)).otherwise(0.0)
+    return F.log2((F.col("n_term") + 1) / n_both)
 
 
-def revealing_terms(held: DataFrame, by_term: DataFrame, total: int) -> DataFrame:
-    """key, term, share: the terms of each text that reveal one of its entities, by the most revealed one.
+def revealing_terms(held: DataFrame, by_term: DataFrame) -> DataFrame:
+    """key, term, left: the terms of each text that reveal one of its entities, and the bits they leave open.
 
     ``held`` has key, entities and terms (arrays of hashes) of every different text with an entity;
-    ``by_term`` has term and n_term of all terms that occur in several of the corpus's ``total`` texts.
+    ``by_term`` has term and n_term of all terms that occur in several texts of the corpus.
     """
     entities = held.select("key", F.explode("entities").alias("entity"))
     several = _sent(entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") > 1))
-    # Entities that only one text has share everything with its terms: one stands for all of them.
-    one = F.col("n_entity").isNull()
-    entities = entities.join(several, "entity", "left").select("key", F.when(~one, F.col("entity")).alias("entity"), F.coalesce("n_entity", F.lit(1)).alias("n_entity")).distinct()
     terms = held.select("key", F.explode("terms").alias("term")).join(by_term, "term", "left").select("key", "term", F.coalesce("n_term", F.lit(1)).alias("n_term"))
+    # An entity that only one text has is revealed by the terms that only this text has; they needn't be paired.
+    single = terms.where(_open(F.lit(1)) <= GENERALISE).select("key", "term", _open(F.lit(1)).alias("left"))
 
-    most = F.least("n_entity", "n_term")
-    pairs = checkpointed(terms.join(entities, "key").where(_share(most, total) >= GENERALISE))
-    single = pairs.where(most == 1).select("key", "term", _share(F.lit(1), total).alias("share"))
-    often = pairs.where(most > 1)
-    counted = often.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both")).select("entity", "term", _share(F.col("n_both"), total).alias("share"))
-    shared = often.join(_sent(counted.where(F.col("share") >= GENERALISE)), ["entity", "term"]).select("key", "term", "share")
-    return single.unionByName(shared).groupBy("key", "term").agg(F.max("share").alias("share"))
+    # Of the others, a term can only reveal an entity that is frequent enough, so few pairs are built.
+    often = entities.join(several, "entity")
+    most = often.groupBy("key").agg(F.max("n_entity").alias("most"))
+    able = terms.where("n_term > 1").join(most, "key").where(_open(F.least("most", "n_term")) <= GENERALISE).select("key", "term", "n_term")
+    pairs = checkpointed(able.join(often, "key").where(_open(F.least("n_entity", "n_term")) <= GENERALISE))
+    counted = pairs.groupBy("entity", "term", "n_term").agg(F.count("*").alias("n_both")).select("entity", "term", _open(F.col("n_both")).alias("left"))
+    shared = pairs.join(_sent(counted.where(F.col("left") <= GENERALISE)), ["entity", "term"]).select("key", "term", "left")
+    return single.unionByName(shared).groupBy("key", "term").agg(F.min("left").alias("left"))
 
 
 def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,19 +127,18 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     marked = checkpointed(_patterned(docs).select("doc_id", "key", "findings", F.when(some, F.col("text")).alias("text")))
 
     copies = marked.groupBy("key").agg(F.count("*").alias("copies"))
-    total = copies.count()
     weighed = docs.join(_sent(copies.where(F.col("copies") > 1)), "key", "left").select(_terms("text").alias("terms"), (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
     by_term = weighed.select("weight", F.explode("terms").alias("term")).groupBy("term").agg(F.round(F.sum("weight")).cast("long").alias("n_term"))
     entities = F.array_distinct(F.transform("findings", lambda f: F.xxhash64(f["kind"], F.lower(f["value"]))))
-    held = checkpointed(marked.where(some).select("key", entities.alias("entities"), _terms("text").alias("terms")).dropDuplicates(["key"]))
-    revealing = checkpointed(revealing_terms(held, _sent(by_term.where(F.col("n_term") > 1)), total))
+    held = checkpointed(marked.where(some).select("key", entities.alias("entities"), _terms("text", NAME).alias("terms")).dropDuplicates(["key"]))
+    revealing = checkpointed(revealing_terms(held, _sent(by_term.where(F.col("n_term") > 1))))
 
     small = revealing.count() <= BROADCAST_ROWS
-    by_text = revealing.groupBy("key").agg(F.collect_list("term").alias("terms"), F.collect_list("share").alias("shares"))
+    by_text = revealing.groupBy("key").agg(F.collect_list("term").alias("terms"), F.collect_list("left").alias("left"))
     known = marked.join(F.broadcast(by_text) if small else by_text, "key", "left").withColumn("words", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", F.lit(TERM), F.lit(0))))
     words = F.transform(located(F.col("text"), TERM, F.col("words")), lambda w: F.struct(w.alias("w"), F.array_position("terms", F.xxhash64(F.lower(w["value"]))).cast("int").alias("at")))
     words = F.filter(words, lambda w: (w["at"] > 0) & ~F.exists("findings", lambda f: (f["start"] < w["w"]["end"]) & (f["end"] > w["w"]["start"])))
-    kind = lambda at: F.when(F.get("shares", at - 1) >= REMOVE, "remove").otherwise("generalise")
+    kind = lambda at: F.when(F.get("left", at - 1) <= REMOVE, "remove").otherwise("generalise")
     added = F.transform(words, lambda w: F.struct(w["w"]["start"].alias("start"), F.lit(len(PATTERNS)).alias("order"), w["w"]["end"].alias("end"), kind(w["at"]).alias("kind"), F.lower(w["w"]["value"]).alias("value")))
     every = F.when(F.col("terms").isNull(), F.col("findings")).otherwise(F.sort_array(F.concat("findings", added)))
     return known.select("doc_id", F.transform(every, lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), f["kind"].alias("kind"), f["value"].alias("value"))).alias("findings"))

@@ -137,3 +137,14 @@ def test_overlapping_findings_are_replaced_once(spark):
     findings = [(1, 4, "x"), (2, 6, "y"), (7, 8, "z")]
     df = spark.createDataFrame([("abcdefgh", findings)], "t string, f array<struct<start:long,end:long,kind:string>>")
     assert df.select(sanitised(F.col("t"), F.col("f"))).first()[0] == "a[x]g[z]"
+
+
+def test_unrelated_texts_change_no_finding(spark):
+    rows = [(i, f"Yesterday Zebulon wrote {i} times from zeb@mail.example.com about Morton") for i in range(3)]
+    rows += [(10 + i, f"Today Morton slept {i}") for i in range(9)]
+    more = [(100 + i, f"unrelated{i} matters{i} stand{i} here{i}") for i in range(300)]
+    found = [
+        sorted(map(str, personal_data.find(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id < 100").collect()))
+        for texts in (rows, rows + more)
+    ]
+    assert found[0] == found[1] and "zebulon" in found[0][0] and "morton" not in "".join(found[0])
