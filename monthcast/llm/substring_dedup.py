@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthcast.llm.skew import join_spread
 from monthcast.llm.text import BASE, slices, window_hashes, word_hashes
 from monthcast.session import checkpointed
 
@@ -147,16 +148,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = source.withColumn("row", F.xxhash64("doc_id", "text"))
 
     profiles = checkpointed(rows.drop("rest").mapInArrow(_profiles(window), f"doc_id {kind}, row long, words binary, n_words long, anchors array<long>").where(F.col("n_words") >= window))
-    firsts = profiles.groupBy("words").agg(F.min("doc_id").alias("first"))
-    known = profiles.join(firsts, "words").withColumn("copy", _earlier(F.col("first"), F.col("doc_id")))
+    firsts = checkpointed(profiles.groupBy("words").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    known = join_spread(profiles, firsts.drop("n"), firsts, ["words"], ["doc_id", "row"]).withColumn("copy", _earlier(F.col("first"), F.col("doc_id")))
 
     occurrences = known.where(~F.col("copy")).select("doc_id", "row", F.explode("anchors").alias("anchor"))
     shared = occurrences.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor")
     marked = occurrences.join(shared, "anchor").groupBy("row", "doc_id").agg(F.collect_set("anchor").alias("shared"))
 
     windows = _matched(rows, marked, "inner", "shared").mapInArrow(_candidates(window), f"doc_id {kind}, row long, one long, two long, start int")
-    leaders = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    repeated = windows.join(leaders, ["one", "two"]).where(_earlier(F.col("first"), F.col("doc_id")))
+    leaders = checkpointed(windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1))
+    repeated = join_spread(windows, leaders.drop("n"), leaders, ["one", "two"], ["doc_id", "row", "start"]).where(_earlier(F.col("first"), F.col("doc_id")))
     starts = repeated.groupBy("row", "doc_id").agg(F.collect_list("start").alias("starts"), F.lit(False).alias("copy"))
     copies = known.where("copy").select("row", "doc_id", F.array().cast("array<int>").alias("starts"), "copy").distinct()
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.llm.packing import _encoding
+from monthcast.llm.skew import join_spread
 from monthcast.llm.text import slices
 
 #: Most missing texts whose digests are sent to every executor (32 bytes each).
@@ -88,9 +89,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, doc_id: str =
     addressed = addressed.withColumn("content", F.unhex(F.sha2("text", 256)))
 
     commit = f"{cache.rstrip('/')}/{uuid.uuid4().hex}"
-    misses = f"{commit}/_misses"  # readers of the cache pass over names with an underscore
-    addressed.select("content").distinct().join(stored(spark, cache, tokenizer), "content", "left_anti").write.parquet(misses)
-    missing = spark.read.parquet(misses)
+    # Readers of the cache pass over names with an underscore.
+    addressed.groupBy("content").agg(F.count("*").alias("n")).write.parquet(f"{commit}/_sizes")
+    sizes = spark.read.parquet(f"{commit}/_sizes")
+    sizes.select("content").join(stored(spark, cache, tokenizer), "content", "left_anti").write.parquet(f"{commit}/_misses")
+    missing = spark.read.parquet(f"{commit}/_misses")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = counter(tokenizer_file)
@@ -107,4 +110,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, doc_id: str =
         texts = texts.join(missing, "content", "left_semi")
     counted = texts.mapInArrow(count, "content binary, n_tokens long")
     counted.select(F.lit(tokenizer).alias("tokenizer"), "content", "n_tokens").write.parquet(f"{commit}/counts")
-    return addressed.select("doc_id", "n_bytes", "content").join(stored(spark, cache, tokenizer), "content", "left").select("doc_id", "n_bytes", "n_tokens")
+    known = join_spread(addressed.drop("text"), stored(spark, cache, tokenizer), sizes, ["content"], ["doc_id"])
+    return known.select("doc_id", "n_bytes", "n_tokens")
