@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthcast.llm import html_text, packing, personal_data, secret_scan, simhash, substring_dedup, token_counts, toxicity, vector_search, word_bpe
 from monthcast.session import new_run_dir
@@ -73,7 +74,10 @@ def _held_out() -> Column:
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, and whether its label was held out of training."""
-    scored = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    if docs.isEmpty():  # nothing to learn from
+        return spark.createDataFrame([], T.StructType([docs.schema["doc_id"]]).add("held_out", "boolean").add("score", "double").add("predicted", "int"))
+    scored = toxicity.score(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 

@@ -40,6 +40,13 @@ def test_stages_take_effect_on_odd_documents(spark, folder, tmp_path):
     assert {*ids["packing"]} == {*ids["secrets"]}
 
 
-@pytest.mark.parametrize("stage", [s for name, s in pipeline.STAGES if name != "toxicity"])
+@pytest.mark.parametrize("stage", [s for _, s in pipeline.STAGES])
 def test_stages_take_an_empty_table(spark, folder, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), folder).count() == 0
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, long_text("a")), (2, long_text("a")), (2, long_text("b")), (3, long_text("c")), (3, long_text("c")), (None, long_text("a")), (None, long_text("d"))]
+    docs = spark.createDataFrame([(i, t, "en", "s", None, 1.0, "x") for i, t in rows], SCHEMA)
+    kept = pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(r["doc_id"]), r["text"][0]) for r in kept) == [("1", "a"), ("2", "b"), ("3", "c"), ("None", "d")]
