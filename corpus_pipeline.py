@@ -18,22 +18,28 @@ from monthcast.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below their language's threshold. The classifier learns from the stored labels."""
+    """Documents that score below their language's threshold. The classifier learns from the stored labels.
+
+    Without documents there is nothing to learn or to drop.
+    """
+    if docs.isEmpty():
+        return docs
     net = jobs.toxicity_model(spark, sf_dir)
     scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("doc"), "text"), net, keep="doc")
     return scored.where(F.col("score") < toxicity.threshold(net, "doc.lang")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
+    """One document of each group of near copies: the one with the smallest id, or any without an id if none has one.
 
-    Of repeated rows one stays. Documents without an id can't be told apart by it, so all their
-    different texts stay.
+    A document is its id and its text: of repeated rows one stays, and different texts under one id are
+    judged apart.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("doc"), "doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
-    return left.dropDuplicates(["doc_id", "text_hash"]).select("doc.*")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("place")
+    groups = simhash.near_duplicates(docs.select(place, "text"), doc_id="place", shingle=3, radius=3)
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("place")).distinct()
+    left = docs.select(F.struct(*docs.columns).alias("doc"), place).join(gone, "place", "left_anti")
+    return left.dropDuplicates(["place"]).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
