@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.llm.components import connected_components
@@ -110,3 +110,53 @@ def likeness(one: Column, other: Column) -> Column:
 def written(fingerprint: Column) -> Column:
     """A fingerprint as text: hexadecimal hashes joined by dots, empty where the document has no terms."""
     return F.array_join(F.transform(fingerprint, lambda h: F.coalesce(F.lower(F.hex(h)), F.lit(""))), ".")
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """range, doc_id, extra, text and next_text: that of the next smaller id, and of the largest after the smallest.
+
+    Documents of a range of ids stand together. A range also gets the document that follows its last, marked extra, so that the next text is
+    always in the same partition and texts are shuffled once.
+    """
+    spark = docs.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted({*docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n)}) if n > 1 else []
+    place = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col("doc_id"))) if bounds else F.lit(0)
+    placed = docs.select(place.alias("range"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    tops = placed.groupBy("range").agg(F.max("doc_id").alias("top"))
+    below = F.lag("top").over(Window.partitionBy(F.lit(0)).orderBy("range"))  # a row per range
+    highest = F.max("top").over(Window.partitionBy(F.lit(0)))
+    follows = checkpointed(tops.select(F.col("range").alias("above"), F.coalesce(below, highest).alias("follower")))
+    extra = placed.join(F.broadcast(follows), F.col("doc_id") == F.col("follower")).select(F.col("above").alias("range"), "doc_id", F.lit(True).alias("extra"), "text")
+    both = placed.select("range", "doc_id", F.lit(False).alias("extra"), "text").unionByName(extra)
+    return both.repartitionByRange(n, "range").withColumn("next_text", F.lead("text").over(_order()))
+
+
+def _order():
+    return Window.partitionBy("range").orderBy("extra", F.desc("doc_id"))
+
+
+def compare_versions(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Fingerprints of each document and of another version of it, and how alike they and the next document are.
+
+    ``rows`` is what ``with_next`` gives, with the other version's text as ``edited``. Returns doc_id,
+    n_chars (code points of the text), edited_sha256, fingerprint, edited_fingerprint, near_edited and
+    near_next (0 to 1).
+    """
+    digest = F.when(F.col("version") == 1, F.sha2("text", 256))
+    versions = rows.select("range", "doc_id", "extra", F.length("text").cast("long").alias("n_chars"), F.posexplode(F.array("text", "edited")).alias("version", "text")).withColumn("edited_sha256", digest)
+    prints = fingerprints(versions, known, ["range", "doc_id", "extra", "n_chars", "version", "edited_sha256"])
+
+    of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
+    each = prints.groupBy("range", "doc_id", "extra", "n_chars").agg(of(1, "edited_sha256").alias("edited_sha256"), of(0, "fingerprint").alias("own"), of(1, "fingerprint").alias("edited"))
+    each = each.withColumn("next", F.lead("own").over(_order())).where(~F.col("extra"))
+    return each.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        written(F.col("own")).alias("fingerprint"),
+        written(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
