@@ -79,8 +79,8 @@ def _candidates(window: int):
             at = np.concatenate([first[:0], *chosen])
             rows = np.repeat(np.arange(len(chosen)), [len(x) for x in chosen])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), batch.column("row").take(pa.array(rows)), pa.array(one[at]), pa.array(two[at]), pa.array((at - first[rows]).astype(np.int32))],
-                names=["doc_id", "row", "one", "two", "start"],
+                [batch.column("doc_id").take(pa.array(rows)), batch.column("row").take(pa.array(rows)), pa.array(one[at]), pa.array(two[at]), pa.array(every[at].view(np.int64)), pa.array((at - first[rows]).astype(np.int32))],
+                names=["doc_id", "row", "one", "two", "anchor", "start"],
             )
 
     return run
@@ -152,12 +152,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = join_spread(profiles, firsts.drop("n"), firsts, ["words"], ["doc_id", "row"]).withColumn("copy", _earlier(F.col("first"), F.col("doc_id")))
 
     occurrences = known.where(~F.col("copy")).select("doc_id", "row", F.explode("anchors").alias("anchor"))
-    shared = occurrences.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("anchor")
-    marked = occurrences.join(shared, "anchor").groupBy("row", "doc_id").agg(F.collect_set("anchor").alias("shared"))
+    shared = checkpointed(occurrences.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    marked = join_spread(occurrences, shared.select("anchor"), shared, ["anchor"], ["doc_id", "row"]).groupBy("row", "doc_id").agg(F.collect_set("anchor").alias("shared"))
 
-    windows = _matched(rows, marked, "inner", "shared").mapInArrow(_candidates(window), f"doc_id {kind}, row long, one long, two long, start int")
-    leaders = checkpointed(windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1))
-    repeated = join_spread(windows, leaders.drop("n"), leaders, ["one", "two"], ["doc_id", "row", "start"]).where(_earlier(F.col("first"), F.col("doc_id")))
+    windows = _matched(rows, marked, "inner", "shared").mapInArrow(_candidates(window), f"doc_id {kind}, row long, one long, two long, anchor long, start int")
+    # Equal windows have equal anchors, whose numbers tell large groups before any window is counted.
+    leaders = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.first("anchor").alias("anchor")).where(F.col("n") > 1).drop("n")
+    repeated = join_spread(windows, leaders, shared, ["one", "two"], ["doc_id", "row", "start"], sized_by="anchor").where(_earlier(F.col("first"), F.col("doc_id")))
     starts = repeated.groupBy("row", "doc_id").agg(F.collect_list("start").alias("starts"), F.lit(False).alias("copy"))
     copies = known.where("copy").select("row", "doc_id", F.array().cast("array<int>").alias("starts"), "copy").distinct()
 
