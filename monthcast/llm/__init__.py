@@ -2,6 +2,7 @@
 
 Deduplication (substring_dedup, simhash), fingerprints (lexicon_fingerprint), filters
 (toxicity, html_text), scans for secrets and personal data (secret_scan, personal_data),
-tokenizing and packing (word_bpe, packing) and vector search (vector_search). Each operator
+tokenizing, counting and packing (word_bpe, token_counts, packing), vector search (vector_search,
+hard_negatives) and conversations (conversation_repair). Each operator
 takes DataFrames and returns DataFrames; jobs holds ready-made runs over stored tables.
 """
