@@ -2,7 +2,7 @@
 
 import re
 
-from monthcast.operators.distribution import box_stats
+from monthcast.operators.distribution import _ranked_values
 from monthcast.operators.features import feature_table
 from monthcast.plans.common import category_panel
 from monthcast.plans import panel_jobs
@@ -29,8 +29,9 @@ def test_panel_reads_three_columns_and_sums_before_the_shuffle(spark, sf_small):
 
 def test_no_window_runs_in_a_single_partition(spark, sf_small):
     plans = [
-        _executed(box_stats(strict_records(spark, sf_small, keep=()), ["month"])),
-        _executed(box_stats(strict_records(spark, sf_small, keep=()), ["month"], ranges=4)),
+        # where box statistics rank values; the table they return is read from what was written
+        _executed(_ranked_values(strict_records(spark, sf_small, keep=()), ["month"], "sales", None)),
+        _executed(_ranked_values(strict_records(spark, sf_small, keep=()), ["month"], "sales", 4)),
         _executed(feature_table(category_panel(spark, sf_small))[0]),
         _executed(panel_jobs.series_gaps(spark, sf_small)),
     ]
