@@ -57,6 +57,7 @@ class ForecasterSpec:
     levels: list[str]
     key: str = "category"
     params: dict = field(default_factory=dict)
+    upper_factor: float | None = None  # an upper level of each forecast, as a multiple of it
 
     @property
     def indicators(self) -> list[str]:
@@ -68,7 +69,7 @@ class ForecasterSpec:
     @classmethod
     def from_json(cls, text: str) -> "ForecasterSpec":
         d = json.loads(text)
-        return cls(features=d["features"], windows=d["windows"], levels=d["levels"], key=d["key"], params=d.get("params", {}))
+        return cls(features=d["features"], windows=d["windows"], levels=d["levels"], key=d["key"], params=d.get("params", {}), upper_factor=d.get("upper_factor"))
 
 
 def model_names(matrix_names: list[str]) -> list[str]:

@@ -149,15 +149,16 @@ def model_matrix(
     levels: list[str],
     key: str = "category",
     label: str = "sales",
+    levels_of: str | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """(key, period, split, label, features array<double>) and the kept feature names.
 
     Features are the numeric columns in the given order, then one indicator per
-    level except the first. A feature NULL in every train row is removed from
+    level except the first; the levels are those of ``levels_of``, the key unless named. A feature NULL in every train row is removed from
     both splits (decided on train only); rows with any remaining NULL are removed.
     """
     names = list(numeric_features) + [indicator_name(lv) for lv in levels[1:]]
-    values = [F.col(c).try_cast("double") for c in numeric_features] + indicator_values(F.col(key), levels)
+    values = [F.col(c).try_cast("double") for c in numeric_features] + indicator_values(F.col(levels_of or key), levels)
     probe = labelled.where(F.col("split") == "train").agg(
         *[F.count(v).alias(f"n{i}") for i, v in enumerate(values[: len(numeric_features)])]
     ).first()

@@ -337,14 +337,18 @@ def sales_rise_probabilities(spark: SparkSession, data_dir: str, out_dir: str |
     return written.select(*(f.name for f in SCORING_REQUESTS_SCHEMA.fields), "prediction", "prob_0", "prob_1", "row_index")
 
 
-def train_and_evaluate_by_product(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
-    """The same forecaster per product series (no indicators): holdout RMSE per product and overall.
+@dataclass
+class ProductRun:
+    """A forecaster shared by all products: its model matrix, spec and written outputs."""
 
-    Holdout predictions (product_id, period, y_true, y_pred) and the model are
-    written under ``out_dir``; the RMSE table is recomputed from the written
-    predictions.
-    """
-    out_dir = out_dir or new_run_dir(spark, "train_by_product")
+    matrix: DataFrame
+    spec: ForecasterSpec
+    model_path: str
+    predictions_path: str
+
+
+def train_by_product(spark: SparkSession, data_dir: str, out_dir: str, params: dict | None = None) -> ProductRun:
+    """Train one forecaster on all product series (no indicators); write it and its holdout predictions under ``out_dir``."""
     records = order_line_records(spark, data_dir, keep=("ProductID",)).withColumnRenamed("ProductID", "product_id")
     panel = checkpointed(P.monthly_panel(records, "product_id", "sales"))
     table, fspec = feature_table(panel, "product_id")
@@ -357,13 +361,21 @@ def train_and_evaluate_by_product(spark: SparkSession, data_dir: str, out_dir: s
     model = fit_regressor(training_frame(matrix, key="product_id"), params or GBT_PARAMS)
     spec = ForecasterSpec(features=model_names(kept), windows=list(fspec.windows), levels=[], key="product_id",
                           params=dict(params or GBT_PARAMS))
-    Forecaster(spec, model).save(f"{out_dir}/model")
+    model_path = Forecaster(spec, model).save(f"{out_dir}/model")
     test = matrix.where(F.col("split") == "test").select(
         "product_id", "period", F.col("label").alias("y_true"), array_to_vector("features").alias("features")
     )
     preds = model.transform(test).select("product_id", "period", "y_true", F.col("prediction").alias("y_pred"))
-    path = write_csv(preds, f"{out_dir}/predictions")
-    written = read_csv(spark, path, predictions_schema("product_id"))
+    return ProductRun(matrix, spec, model_path, write_csv(preds, f"{out_dir}/predictions"))
+
+
+def train_and_evaluate_by_product(spark: SparkSession, data_dir: str, out_dir: str | None = None, params: dict | None = None) -> DataFrame:
+    """The same forecaster per product series: holdout RMSE per product and overall.
+
+    The RMSE table is recomputed from the written holdout predictions (product_id, period, y_true, y_pred).
+    """
+    run = train_by_product(spark, data_dir, out_dir or new_run_dir(spark, "train_by_product"), params)
+    written = read_csv(spark, run.predictions_path, predictions_schema("product_id"))
     return evaluate.rmse_by(written, "product_id", "y_true", "y_pred")
 
 
