@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ FILTERS = 8
 #: Labelled rows of each class that training reads; more labels than that add nothing measurable.
 SAMPLE = 2000
 THRESHOLD = 0.3
+#: Texts scored at once inside a task: hashing and filters take about 60 bytes for each byte of text.
+SLICE_BYTES = 500_000
 #: Steps of the score in which labelled rows are counted to set thresholds.
 STEPS = 1000
 #: Most labels sent to every task, so that only labelled texts are scored; with more, scores are joined to them.
@@ -245,13 +248,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> TextCnn:
 def score(docs: DataFrame, net: TextCnn, keep: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``keep`` column (a struct to keep several) and score (0 to 1, higher: likelier toxic) of every row.
 
-    Reads the whole text; a null one scores like an empty one. Needs no shuffle.
+    Reads the whole text; a null one scores like an empty one. Needs no shuffle. ``text`` may be a field of
+    ``keep`` (``doc.text``): each text then reaches the task once, not twice.
     """
     model = docs.sparkSession.sparkContext.broadcast(net)
-    columns = docs.select(F.col(keep).alias(keep), F.col(text).alias("_text"))
+    inner = text.removeprefix(f"{keep}.") if text.startswith(f"{keep}.") else None
+    columns = docs.select(F.col(keep).alias(keep), *([] if inner else [F.col(text).alias("_text")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
+        if inner:
+            batches = (pa.RecordBatch.from_arrays([b.column(0), pc.struct_field(b.column(0), inner)], names=[keep, "_text"]) for b in batches)
+        for batch in slices(batches, "_text", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(batch.column("_text")))], names=[keep, "score"])
 
     return columns.mapInArrow(run, T.StructType([columns.schema[keep], T.StructField("score", T.DoubleType())]))
