@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if docs.isEmpty():
         return docs
     net = jobs.toxicity_model(spark, sf_dir)
-    scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("doc"), "text"), net, keep="doc")
+    scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("doc")), net, keep="doc", text="doc.text")
     return scored.where(F.col("score") < toxicity.threshold(net, "doc.lang")).select("doc.*")
 
 
