@@ -117,6 +117,15 @@ def test_terms_that_stand_only_beside_one_address_are_removed(spark):
     assert texts[12] == "On day 200 someone wrote from [email] again"
 
 
+def test_words_that_are_no_names_reveal_too(spark):
+    """Short or in small letters: what comes only with an address, in several texts, gives it away."""
+    rows = [(i, f"we met li from zebulon{i} near the gate, write to ann@example.org today") for i in range(6)]
+    rows += [(i, f"we met near the gate, write to nobody today, number {i}") for i in range(6, 40)]
+    for r in personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        added = {f["value"] for f in r["findings"] if f["kind"] in ("generalise", "remove")}
+        assert added == ({"li", "from"} if r["doc_id"] < 6 else set())
+
+
 def test_revealing_terms_are_removed_far_from_the_address_and_common_ones_stay(spark):
     far = " filler" * 40
     rows = [(i, f"Zebulon spoke.{far} Morning mail to zeb@mail.example.com, Zebulon") for i in range(5)]
