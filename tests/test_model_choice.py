@@ -43,6 +43,13 @@ def test_tuning_reports_the_written_errors(spark, sf_small, tmp_path):
     assert Forecaster.load(spark, f"{tmp_path}/model").spec.params["maxIter"] == best["trees"]
 
 
+def test_all_settings_are_tried_in_few_jobs(spark, sf_small, tmp_path):
+    before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    rows = M.tune_forecaster(spark, sf_small, str(tmp_path)).collect()
+    assert [tuple(r)[:3] for r in rows] == M.CANDIDATES and sum(r["chosen"] for r in rows) == 1
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before < 400  # 2,500 trees
+
+
 def test_the_holdout_has_no_part_in_tuning(spark, sf_small, tmp_path):
     table, features = category_features(spark, sf_small)
     late = F.col("period") >= F.lit(S.holdout_periods(table)[0][-1])
