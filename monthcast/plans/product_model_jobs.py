@@ -19,7 +19,7 @@ from monthcast.sources.csvio import read_csv, write_csv
 MODELS = "product_id string, base double, roots array<int>, feature array<int>, number array<double>, left array<int>"
 OWN = "product_id string, period date, own double"
 COMPARED = "product_id string, period date, y_true double, own double, shared double"
-# Products whose models one task trains.
+# Products whose models one task trains, side by side.
 PRODUCTS_PER_TASK = 50
 
 
@@ -31,17 +31,20 @@ def train_each(matrix: DataFrame, path: str, params: dict | None = None) -> Data
     """
     p = params or GBT_PARAMS
 
-    def train(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("period")
-        model = series_trees.fit(
-            np.stack(rows["features"]), rows["label"].to_numpy(), p["maxIter"], p["maxDepth"], p["stepSize"],
-            p["subsamplingRate"], float(p["featureSubsetStrategy"]), p["seed"],
-        )
-        return pd.DataFrame([{"product_id": rows["product_id"].iloc[0], **vars(model)}])
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), PRODUCTS_PER_TASK):
+                part = batch[i : i + PRODUCTS_PER_TASK]
+                series = [(np.reshape(x, (len(y), -1)), np.asarray(y)) for x, y in zip(part["features"], part["labels"])]
+                models = series_trees.fit_each(series, p["maxIter"], p["maxDepth"], p["stepSize"], p["subsamplingRate"], float(p["featureSubsetStrategy"]), p["seed"])
+                yield pd.DataFrame([{"product_id": product_id, **vars(model)} for product_id, model in zip(part["product_id"], models)])
 
     past = matrix.where(F.col("split") == "train").select("product_id", "period", "label", "features")
     tasks = -(-past.select("product_id").distinct().count() // PRODUCTS_PER_TASK)
-    past.repartition(max(1, tasks), "product_id").groupBy("product_id").applyInPandas(train, MODELS).write.parquet(path)
+    months = F.sort_array(F.collect_list(F.struct("period", "label", "features"))).alias("months")
+    series = past.repartition(max(1, tasks), "product_id").groupBy("product_id").agg(months)
+    series = series.select("product_id", F.col("months.label").alias("labels"), F.flatten("months.features").alias("features"))
+    series.mapInPandas(train, MODELS).write.parquet(path)
     return read_models(matrix.sparkSession, path)
 
 

@@ -159,3 +159,11 @@ def test_series_trees():
         assert series_trees.best_split(x[:, [column]], y) == (0, min(cuts)[1])
     assert series_trees.fit(x[:1], y[:1], 5, 3, 0.1, 0.8, 0.9, 42).predict(x[:3]).tolist() == [y[0]] * 3
     assert np.allclose(series_trees.fit(x, np.ones(60), 5, 3, 0.1, 0.8, 0.9, 42).predict(x), 1)
+
+
+def test_series_side_by_side_are_trained_as_each_alone():
+    rng = np.random.default_rng(1)
+    series = [(rng.normal(size=(n, 4)), rng.normal(size=n)) for n in (30, 1, 12, 30)]
+    settings = (20, 4, 0.1, 0.8, 0.9, 42)
+    for (x, y), model in zip(series, series_trees.fit_each(series, *settings)):
+        assert model.predict(x).tolist() == series_trees.fit(x, y, *settings).predict(x).tolist()
