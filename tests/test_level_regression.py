@@ -51,3 +51,12 @@ def test_forecasts_by_account(spark, sf_mid, tmp_path):
     assert all((r["forecast"] is None) == (r["months"] < 3) for r in rows.values())
     errors = read_csv(spark, str(tmp_path / "errors")).first()
     assert float(errors["rmse"]) < float(errors["rmse_lag_1"])
+
+
+def test_all_levels_are_fitted_in_a_few_jobs(spark):
+    df = spark.range(3_000).select((F.col("id") % 300).cast("string").alias("account"), F.rand(1).alias("x"), F.rand(2).alias("sales"))
+    spark.sparkContext.setJobGroup("levels", "levels")
+    level_regression.fit(df, ["x"], "account")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("levels")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(started) < 20
