@@ -50,3 +50,30 @@ def test_trees_of_odd_rows():
     assert np.isfinite(boosted_trees.grow(x, y, **settings).predict(x)).all()
     assert np.allclose(boosted_trees.grow(x, np.ones(200), **settings).predict(x), 1)
     assert boosted_trees.grow(x[:1], y[:1], **settings).predict(x[:3]).tolist() == [y[0]] * 3
+
+
+def with_indicators(n=3_000, series=100):
+    rng = np.random.default_rng(2)
+    own = rng.integers(0, series, n)
+    x = np.column_stack([rng.normal(size=(n, 2)), rng.integers(-1, 2, n), own[:, None] == np.arange(1, series)]).astype(float)
+    return x, np.where(own % 10 == 3, 40.0, 0.0) + own % 2 + 3 * x[:, 0] * x[:, 2]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_zeros_left_out_change_no_tree(seed):
+    x, y = with_indicators(4_096)
+    x[:9, 1] = np.nan
+    y = np.round(y)  # whole numbers, and their mean over 2^12 rows, add up exactly in any order
+    settings = dict(trees=1, depth=6, rate=0.3, row_share=0.8, feature_share=0.9, bins=32, seed=seed)
+    whole, sparse = (boosted_trees.grow(table, y, **settings) for table in (x, boosted_trees.Nonzero.of(x)))
+    assert {name: np.array(v).tolist() for name, v in vars(whole).items()} == {name: np.array(v).tolist() for name, v in vars(sparse).items()}
+
+
+def test_many_indicators_still_train_in_one_task(spark, monkeypatch):
+    x, y = with_indicators()
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "features array<double>, label double")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    monkeypatch.setattr(boosted_trees, "VALUES_PER_TASK", 4 * len(x))  # of more than 100 a row
+    model = fit_regressor(rows, GBT_PARAMS | {"maxIter": 30, "stepSize": 0.3})
+    assert type(model.stages[0]).__name__ == "BoostedTreesModel"
+    assert error(model, rows) < 0.5 * y.std()
